@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import reports, traffic
+from tarmac.plans import delays, reports, traffic
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -33,6 +33,21 @@ CASES = {
     "tail_utilization": (traffic.run_tail_utilization, traffic.TAIL_UTILIZATION_SQL),
     "aircraft_type_flights": (traffic.run_aircraft_type_flights, traffic.AIRCRAFT_TYPE_FLIGHTS_SQL),
     "first_last_flight_per_tail": (traffic.run_first_last_flight_per_tail, traffic.FIRST_LAST_FLIGHT_PER_TAIL_SQL),
+    "flight_delays": (delays.run_flight_delays, delays.FLIGHT_DELAYS_SQL),
+    "average_delay_by_country": (delays.run_average_delay_by_country, delays.AVERAGE_DELAY_BY_COUNTRY_SQL),
+    "average_delay_by_airline_year": (delays.run_average_delay_by_airline_year,
+                                      delays.AVERAGE_DELAY_BY_AIRLINE_YEAR_SQL),
+    "monthly_airline_delay": (delays.run_monthly_airline_delay, delays.MONTHLY_AIRLINE_DELAY_SQL),
+    "on_time_rate_by_airline": (delays.run_on_time_rate_by_airline, delays.ON_TIME_RATE_BY_AIRLINE_SQL),
+    "delay_percentiles_by_airline": (delays.run_delay_percentiles_by_airline,
+                                     delays.DELAY_PERCENTILES_BY_AIRLINE_SQL),
+    "average_delay_by_origin": (delays.run_average_delay_by_origin, delays.AVERAGE_DELAY_BY_ORIGIN_SQL),
+    "delay_by_state": (delays.run_delay_by_state, delays.DELAY_BY_STATE_SQL),
+    "delay_by_engine_type": (delays.run_delay_by_engine_type, delays.DELAY_BY_ENGINE_TYPE_SQL),
+    "delay_by_aircraft_age": (delays.run_delay_by_aircraft_age, delays.DELAY_BY_AIRCRAFT_AGE_SQL),
+    "midnight_crossings": (delays.run_midnight_crossings, delays.MIDNIGHT_CROSSINGS_SQL),
+    "rolling_airport_delay": (delays.run_rolling_airport_delay, delays.ROLLING_AIRPORT_DELAY_SQL),
+    "daily_delay_anomalies": (delays.run_daily_delay_anomalies, delays.DAILY_DELAY_ANOMALIES_SQL),
 }
 
 
