@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import delays, reports, traffic
+from tarmac.plans import delays, ingest, quality, reports, traffic, updates
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -48,6 +48,25 @@ CASES = {
     "midnight_crossings": (delays.run_midnight_crossings, delays.MIDNIGHT_CROSSINGS_SQL),
     "rolling_airport_delay": (delays.run_rolling_airport_delay, delays.ROLLING_AIRPORT_DELAY_SQL),
     "daily_delay_anomalies": (delays.run_daily_delay_anomalies, delays.DAILY_DELAY_ANOMALIES_SQL),
+    "unknown_carrier_flights": (quality.run_unknown_carrier_flights, quality.UNKNOWN_CARRIER_FLIGHTS_SQL),
+    "unknown_tail_flights": (quality.run_unknown_tail_flights, quality.UNKNOWN_TAIL_FLIGHTS_SQL),
+    "unknown_airport_codes": (quality.run_unknown_airport_codes, quality.UNKNOWN_AIRPORT_CODES_SQL),
+    "duplicate_airline_codes": (quality.run_duplicate_airline_codes, quality.DUPLICATE_AIRLINE_CODES_SQL),
+    "duplicate_flight_rows": (quality.run_duplicate_flight_rows, quality.DUPLICATE_FLIGHT_ROWS_SQL),
+    "dedup_flights_latest": (quality.run_dedup_flights_latest, quality.DEDUP_FLIGHTS_LATEST_SQL),
+    "bad_clock_values": (quality.run_bad_clock_values, quality.BAD_CLOCK_VALUES_SQL),
+    "year_token_profile": (quality.run_year_token_profile, quality.YEAR_TOKEN_PROFILE_SQL),
+    "country_spelling_variants": (quality.run_country_spelling_variants, quality.COUNTRY_SPELLING_VARIANTS_SQL),
+    "feed_line_errors": (quality.run_feed_line_errors, quality.FEED_LINE_ERRORS_SQL),
+    "apply_flight_updates": (updates.run_apply_flight_updates, updates.APPLY_FLIGHT_UPDATES_SQL),
+    "flight_version_history": (updates.run_flight_version_history, updates.FLIGHT_VERSION_HISTORY_SQL),
+    "orphan_updates": (updates.run_orphan_updates, updates.ORPHAN_UPDATES_SQL),
+    "cancelled_flights": (updates.run_cancelled_flights, updates.CANCELLED_FLIGHTS_SQL),
+    "late_update_report": (updates.run_late_update_report, updates.LATE_UPDATE_REPORT_SQL),
+    "delay_code_counts": (updates.run_delay_code_counts, updates.DELAY_CODE_COUNTS_SQL),
+    "ingest_flight_csv": (ingest.run_ingest_flight_csv, ingest.INGEST_FLIGHT_CSV_SQL),
+    "ingest_airline_csv": (ingest.run_ingest_airline_csv, ingest.INGEST_AIRLINE_CSV_SQL),
+    "ingest_aircraft_csv": (ingest.run_ingest_aircraft_csv, ingest.INGEST_AIRCRAFT_CSV_SQL),
 }
 
 
