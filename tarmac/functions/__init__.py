@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # A clock value is text that starts with digits:digits:digits; anything after
 # the seconds (".5", " local") is ignored.  Hours and minutes are not range
-# checked, so "24:00:00" and "25:61:00" are accepted as written.
-CLOCK_PREFIX = r"^\d+:\d+:\d+"
+# checked, so "24:00:00" and "25:61:00" are accepted as written.  Each number
+# is limited to nine digits so that the millisecond value always fits in 64
+# bits (ANSI arithmetic would otherwise fail the job on absurd input).
+CLOCK_PREFIX = r"^\d{1,9}:\d{1,9}:\d{1,9}"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 MS_PER_SECOND = 1000
 
@@ -67,7 +69,21 @@ def clock_ms(c: str | Column) -> Column:
 
 
 def clock_parses(c: str | Column) -> Column:
-    return clock_ms(c).isNotNull()
+    """True when ``clock_ms`` of the value is not NULL.
+
+    A single regular-expression test, much cheaper than the parse itself;
+    filters use it so that Catalyst does not evaluate the parse twice (once
+    in the pushed-down filter and once in the projection).
+    """
+    return F.coalesce(col(c).rlike(CLOCK_PREFIX), F.lit(False))
+
+
+def clocks_parse(*cs: str | Column) -> Column:
+    """True when every given clock column parses."""
+    cond = F.lit(True)
+    for c in cs:
+        cond = cond & clock_parses(c)
+    return cond
 
 
 def clock_hour(c: str | Column) -> Column:

@@ -18,6 +18,7 @@ from tarmac import DEFAULT_COUNTRY, DEFAULT_YEAR
 from tarmac.functions import (
     arrival_delay_ms,
     clock_ms,
+    clocks_parse,
     completed,
     departure_delay_ms,
     flight_day,
@@ -137,9 +138,10 @@ MONTHLY_AIRLINE_DELAY_SQL = _delay_sql(
 def on_time_rate_by_airline(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
                             country: str = DEFAULT_COUNTRY, threshold_ms: int = 900_000) -> DataFrame:
     """Share of completed flights per airline name arriving at most ``threshold_ms`` late."""
-    rows = flights.where(year_matches(year) & completed()).select(
+    parses = clocks_parse("actual_arrival", "scheduled_arrival")
+    rows = flights.where(year_matches(year) & completed() & parses).select(
         "carrier_code", arrival_delay_ms().alias("arr")
-    ).where(F.col("arr").isNotNull())
+    )
     dims = airlines.where(F.col("country") == country).select("carrier_code", "name")
     joined = join_dimension(rows, dims, "carrier_code")
     return joined.groupBy("name").agg(
@@ -167,7 +169,7 @@ WHERE arr IS NOT NULL GROUP BY name
 def delay_percentiles_by_airline(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
                                  country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Exact median, 90th percentile (value at position ceil(p*n)) and maximum delay per airline name."""
-    delays = airline_delays(flights, airlines, year, country).where(F.col("delay_ms").isNotNull())
+    delays = airline_delays(flights, airlines, year, country, parsable_only=True)
     out = exact_percentiles(delays, ["name"], "delay_ms", {"p50_ms": Fraction(1, 2), "p90_ms": Fraction(9, 10)})
     return out.select("name", "flights", "p50_ms", "p90_ms", F.col("max_delay_ms").alias("max_ms"))
 
@@ -233,9 +235,9 @@ DELAY_BY_STATE_SQL = _delay_sql(
 
 def delay_by_engine_type(flights: DataFrame, aircraft: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     """Mean total delay per (engine type, manufacturer) of the aircraft flown in ``year``."""
-    rows = flights.where(year_matches(year) & completed()).select(
+    rows = flights.where(year_matches(year) & completed() & clocks_parse(*CLOCKS)).select(
         "tail_number", total_delay_ms().alias("delay_ms")
-    ).where(F.col("delay_ms").isNotNull())
+    )
     joined = join_dimension(rows, aircraft.select("tail_number", "engine_type", "manufacturer"), "tail_number")
     return average_delay(joined, ["engine_type", "manufacturer"])
 
@@ -253,9 +255,9 @@ DELAY_BY_ENGINE_TYPE_SQL = _delay_sql(
 
 def delay_by_aircraft_age(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Mean total delay per five-year band of aircraft age (flight year minus registry year)."""
-    rows = flights.where(completed()).select(
+    rows = flights.where(completed() & clocks_parse(*CLOCKS) & year_token().rlike(r"^\d{4}$")).select(
         "tail_number", year_token().alias("fy"), total_delay_ms().alias("delay_ms")
-    ).where(F.col("fy").rlike(r"^\d{4}$") & F.col("delay_ms").isNotNull())
+    )
     registry = aircraft.where(F.col("year").rlike(r"^\d{4}$")).select("tail_number", F.col("year").alias("ay"))
     joined = join_dimension(rows, registry, "tail_number")
     age = F.col("fy").cast("int") - F.col("ay").cast("int")
@@ -278,12 +280,11 @@ DELAY_BY_AIRCRAFT_AGE_SQL = _delay_sql(
 def midnight_crossings(flights: DataFrame) -> DataFrame:
     """Per carrier: flights whose schedule, or actual times, cross midnight (arrival clock < departure clock)."""
     sd, sa, ad, aa = (clock_ms(c) for c in CLOCKS)
-    rows = flights.select(
+    rows = flights.where(clocks_parse(*CLOCKS)).select(
         "carrier_code",
         (sa < sd).alias("sched"),
         (aa < ad).alias("act"),
-        F.greatest(*[c.isNull() for c in (sd, sa, ad, aa)]).alias("_bad"),
-    ).where(~F.col("_bad"))
+    )
     return rows.groupBy("carrier_code").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count(F.when(F.col("sched"), 1)).alias("scheduled_crossings"),
@@ -312,9 +313,9 @@ GROUP BY carrier_code
 
 def _dated_delays(flights: DataFrame, key: str) -> DataFrame:
     """Counted rows of the daily series: ISO date, completed, all clocks parse."""
-    return flights.where(is_iso_date() & completed()).select(
+    return flights.where(is_iso_date() & completed() & clocks_parse(*CLOCKS)).select(
         key, "flight_date", total_delay_ms().alias("delay_ms")
-    ).where(F.col("delay_ms").isNotNull())
+    )
 
 
 def rolling_airport_delay(flights: DataFrame) -> DataFrame:

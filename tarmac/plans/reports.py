@@ -25,6 +25,7 @@ from tarmac.functions import (
     aircraft_label,
     bracket_list,
     completed,
+    clocks_parse,
     present,
     total_delay_ms,
     truncated_mean,
@@ -76,16 +77,22 @@ def country_airlines(airlines: DataFrame, country: str = DEFAULT_COUNTRY) -> Dat
     return airlines.where(F.col("country") == country).select("carrier_code", "name")
 
 
+CLOCKS = ("scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival")
+
+
 def airline_delays(flights: DataFrame, airlines: DataFrame, year: str | None = DEFAULT_YEAR,
-                   country: str | None = DEFAULT_COUNTRY) -> DataFrame:
+                   country: str | None = DEFAULT_COUNTRY, parsable_only: bool = False) -> DataFrame:
     """Completed flights of ``year`` joined to the airlines of ``country``, with their delay.
 
-    Columns: name, flight_date and delay_ms (NULL when a clock does not parse).
+    Columns: name, country, flight_date and delay_ms (NULL when a clock does
+    not parse, unless ``parsable_only`` drops those rows up front).
     ``year=None`` keeps every year, ``country=None`` every airline.
     """
     cond = completed()
     if year is not None:
         cond = cond & year_matches(year)
+    if parsable_only:
+        cond = cond & clocks_parse(*CLOCKS)
     rows = flights.where(cond).select(
         "carrier_code", "flight_date", total_delay_ms().alias("delay_ms")
     )
@@ -96,11 +103,17 @@ def airline_delays(flights: DataFrame, airlines: DataFrame, year: str | None = D
 
 
 def average_delay(delays: DataFrame, group: list[str]) -> DataFrame:
-    """Per group: flights with a computable delay and their mean delay, truncated toward zero."""
+    """Per group: flights with a computable delay and their mean delay, truncated toward zero.
+
+    Rows with a NULL delay are skipped by ``count(delay_ms)`` and
+    ``sum(delay_ms)`` rather than by a filter, which Catalyst would push
+    below the projection and so parse every clock twice.  Groups with no
+    computable delay are dropped afterwards.
+    """
     return (
-        delays.where(F.col("delay_ms").isNotNull())
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("flights"), F.sum("delay_ms").alias("_total"))
+        delays.groupBy(*group)
+        .agg(F.count("delay_ms").alias("flights"), F.sum("delay_ms").alias("_total"))
+        .where(F.col("flights") > 0)
         .withColumn("avg_delay_ms", truncated_mean("_total", "flights"))
         .drop("_total")
     )
@@ -122,7 +135,7 @@ def average_delay_us(flights: DataFrame, airlines: DataFrame, year: str = DEFAUL
 def unparsable_delay_rows(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
                           country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Joined rows of the delay report whose clocks do not parse (set aside, not averaged)."""
-    cond = completed() & year_matches(year) & total_delay_ms().isNull()
+    cond = completed() & year_matches(year) & ~clocks_parse(*CLOCKS)
     rows = flights.where(cond)
     return join_dimension(rows, country_airlines(airlines, country).select("carrier_code"), "carrier_code")
 

@@ -12,7 +12,7 @@ def year_token(c: str = "flight_date") -> str:
 
 
 def clock(c: str) -> str:
-    m = f"regexp_extract({c}, '^[0-9]+:[0-9]+:[0-9]+', 0)"
+    m = f"regexp_extract({c}, '^[0-9]{{1,9}}:[0-9]{{1,9}}:[0-9]{{1,9}}', 0)"
     return (
         f"((TRY_CAST(split_part({m}, ':', 1) AS BIGINT) * 3600"
         f" + TRY_CAST(split_part({m}, ':', 2) AS BIGINT) * 60"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import DEFAULT_YEAR
-from tarmac.functions import absent, clock_hour, is_iso_date, present, year_matches, year_token
+from tarmac.functions import absent, clock_hour, clock_parses, is_iso_date, present, year_matches, year_token
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.ranking import tied_top_n_per_group, top_n_per_group
 from tarmac.plans import sqltext as q
@@ -212,9 +212,8 @@ def hourly_departure_profile(flights: DataFrame, year: str = DEFAULT_YEAR) -> Da
     """Scheduled and departed flights per origin and scheduled hour of day in ``year``."""
     hour = clock_hour("scheduled_departure")
     return (
-        flights.where(year_matches(year))
+        flights.where(year_matches(year) & clock_parses("scheduled_departure"))
         .select("origin", hour.alias("hour"), present("actual_departure").alias("departed"))
-        .where(F.col("hour").isNotNull())
         .groupBy("origin", "hour")
         .agg(F.count(F.lit(1)).alias("scheduled"), _count_if(F.col("departed")).alias("departed"))
     )
@@ -225,7 +224,7 @@ def run_hourly_departure_profile(spark: SparkSession, folder: str, year: str = D
 
 
 HOURLY_DEPARTURE_PROFILE_SQL = f"""
-SELECT origin, CAST((TRY_CAST(split_part(regexp_extract(scheduled_departure, '^[0-9]+:[0-9]+:[0-9]+', 0), ':', 1) AS BIGINT)) % 24 AS INTEGER) AS hour,
+SELECT origin, CAST((TRY_CAST(split_part(regexp_extract(scheduled_departure, '^[0-9]{{1,9}}:[0-9]{{1,9}}:[0-9]{{1,9}}', 0), ':', 1) AS BIGINT)) % 24 AS INTEGER) AS hour,
        count(*) AS scheduled, count(*) FILTER (WHERE {q.present('actual_departure')}) AS departed
 FROM flights
 WHERE {q.year_token()} = '{DEFAULT_YEAR}' AND {q.clock('scheduled_departure')} IS NOT NULL

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import delays, ingest, quality, reports, traffic, updates
+from tarmac.plans import delays, fleet, ingest, quality, reports, traffic, updates
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -67,6 +67,10 @@ CASES = {
     "ingest_flight_csv": (ingest.run_ingest_flight_csv, ingest.INGEST_FLIGHT_CSV_SQL),
     "ingest_airline_csv": (ingest.run_ingest_airline_csv, ingest.INGEST_AIRLINE_CSV_SQL),
     "ingest_aircraft_csv": (ingest.run_ingest_aircraft_csv, ingest.INGEST_AIRCRAFT_CSV_SQL),
+    "tail_turnarounds": (fleet.run_tail_turnarounds, fleet.TAIL_TURNAROUNDS_SQL),
+    "delay_propagation": (fleet.run_delay_propagation, fleet.DELAY_PROPAGATION_SQL),
+    "popular_aircraft_all_airlines": (fleet.run_popular_aircraft_all_airlines, fleet.POPULAR_AIRCRAFT_ALL_AIRLINES_SQL),
+    "popular_aircraft_by_year": (fleet.run_popular_aircraft_by_year, fleet.POPULAR_AIRCRAFT_BY_YEAR_SQL),
 }
 
 
