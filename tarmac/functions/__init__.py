@@ -94,13 +94,16 @@ def clock_hour(c: str | Column) -> Column:
 def is_iso_date(c: str | Column = "flight_date") -> Column:
     """True for text of exactly the form YYYY-MM-DD naming a real date."""
     c = col(c)
-    return F.coalesce(c.rlike(ISO_DATE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    # Once the shape is fixed, the string-to-date cast (a hand-written parser,
+    # cheaper than a pattern-based formatter) only has to reject days such as
+    # 2017-02-30.
+    return F.coalesce(c.rlike(ISO_DATE) & c.try_cast("date").isNotNull(), F.lit(False))
 
 
 def flight_day(c: str | Column = "flight_date") -> Column:
     """The date of an ISO flight_date, NULL for any other shape."""
     c = col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def departure_delay_ms() -> Column:

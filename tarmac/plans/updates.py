@@ -25,18 +25,25 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def known_updates(updates: DataFrame, flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split updates into those for flights present in ``flights`` and the orphans."""
-    ids = flights.select("flight_id").distinct()
+    """Split updates into those for flights present in ``flights`` and the orphans.
+
+    Semi and anti joins on flight_id; Spark de-duplicates the build side and,
+    with adaptive execution, splits a skewed flight_id across tasks.
+    """
+    ids = flights.select("flight_id")
     return updates.join(ids, "flight_id", "left_semi"), updates.join(ids, "flight_id", "left_anti")
 
 
 # --------------------------------------------------------------------------- merge
 
 def apply_flight_updates(flights: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current flights after merging the update feed, with status and last_update_id."""
-    current = latest_flights(flights)
-    known, _ = known_updates(updates, current)
-    return apply_winners(current, update_winners(known))
+    """Current flights after merging the update feed, with status and last_update_id.
+
+    Winners are computed over the whole feed in one partial aggregation and
+    left-joined to the current flights; winners of unknown flights find no
+    partner, so no separate filter pass over the feed is needed.
+    """
+    return apply_winners(latest_flights(flights), update_winners(updates))
 
 
 def run_apply_flight_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -47,10 +54,9 @@ def run_apply_flight_updates(spark: SparkSession, folder: str, output: str | Non
     """
     flights, updates = _tables(spark, folder)
     base = output or f"{shared_folder(spark)}/tables"
-    current = latest_flights(flights)
-    known, orphans = known_updates(updates, current)
+    _, orphans = known_updates(updates, flights)
     write_table(orphans, f"{base}/orphan_updates")
-    write_table(apply_winners(current, update_winners(known)), f"{base}/flights_current")
+    write_table(apply_flight_updates(flights, updates), f"{base}/flights_current")
     return spark.read.parquet(f"{base}/flights_current")
 
 
@@ -80,7 +86,7 @@ def flight_version_history(flights: DataFrame, updates: DataFrame) -> DataFrame:
     versions so far).  valid_to is the next version's valid_from.
     """
     current = latest_flights(flights)
-    known, _ = known_updates(updates, current)
+    known, _ = known_updates(updates, flights)
     known = known.dropDuplicates(["update_id"])
     base = current.select(
         "flight_id", F.lit(None).cast("bigint").alias("update_id"), F.lit(None).cast("timestamp").alias("valid_from"),
