@@ -33,3 +33,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the airline data set from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+# Explicit schemas, used where Spark cannot infer one (streaming file sources).
+FLIGHTS_SCHEMA = (
+    "flight_id bigint, carrier_code string, flight_number string, flight_date string, origin string, "
+    "destination string, tail_number string, scheduled_departure string, scheduled_arrival string, "
+    "actual_departure string, actual_arrival string, distance int, loaded_at timestamp"
+)
+FLIGHT_UPDATES_SCHEMA = (
+    "update_id bigint, flight_id bigint, updated_at timestamp, received_at timestamp, source string, "
+    "kind string, status string, actual_departure string, actual_arrival string, tail_number string, "
+    "delay_codes array<string>, gate struct<terminal: string, gate: string>, remarks string"
+)
+FEED_LINES_SCHEMA = "file_name string, line_no bigint, line string"
