@@ -85,3 +85,22 @@ def test_matches_sql(spark, folder, name):
     got = run(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
     assert_same_rows(got, want)
+
+
+STEP_KEYS = [
+    "csv_scan", "csv_column_mask", "csv_skip_invalid", "tsv_report_sink", "filter_country", "filter_year",
+    "filter_non_empty", "filter_project", "join_project", "join_broadcast_right", "join_filtered",
+    "join_broadcast_left", "count_by_key", "count_by_composite_key", "truncated_mean", "ordered_list_per_group",
+    "top_n_per_group", "sort_single_key", "sort_multi_key", "top_k", "year_token", "clock_to_millis",
+    "flight_delay", "aircraft_label", "bracket_list",
+]
+
+
+@pytest.mark.parametrize("key", STEP_KEYS)
+def test_step_matches_sql(spark, data_root, key):
+    from tarmac.plans import steps
+
+    folder = f"{data_root}/sf0.01"
+    got = getattr(steps, f"run_{key}")(spark, folder).collect()
+    want = duck(folder).execute(getattr(steps, f"{key.upper()}_SQL")).fetchall()
+    assert_same_rows(got, want)
