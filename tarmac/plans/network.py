@@ -78,3 +78,34 @@ def hops_from_hub(flights: DataFrame, hub: str | None = None) -> DataFrame:
 
 def run_hops_from_hub(spark: SparkSession, folder: str, hub: str | None = None) -> DataFrame:
     return hops_from_hub(read_table(spark, folder, "flights"), hub)
+
+
+_EDGES_SQL = """SELECT DISTINCT origin AS src, destination AS dst FROM flights
+  WHERE origin IS NOT NULL AND origin <> '' AND destination IS NOT NULL AND destination <> ''"""
+_NODES_SQL = """SELECT DISTINCT node FROM (SELECT origin AS node FROM flights UNION ALL SELECT destination FROM flights) n
+  WHERE node IS NOT NULL AND node <> ''"""
+
+HOPS_FROM_HUB_SQL = f"""
+WITH RECURSIVE hub AS (
+  SELECT origin FROM flights WHERE origin IS NOT NULL AND origin <> ''
+  GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1
+), e AS ({_EDGES_SQL}),
+walk(node, hops) AS (
+  SELECT origin, 0 FROM hub
+  UNION
+  SELECT e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.node
+  WHERE w.hops < (SELECT count(*) FROM ({_NODES_SQL}) n)
+)
+SELECT node AS airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY node
+"""
+
+ROUTE_COMPONENTS_SQL = f"""
+WITH RECURSIVE nodes AS ({_NODES_SQL}),
+e AS (SELECT src AS a, dst AS b FROM ({_EDGES_SQL}) x UNION SELECT dst, src FROM ({_EDGES_SQL}) y),
+reach(src, dst) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.src, e.b FROM reach r JOIN e ON e.a = r.dst
+), comp AS (SELECT src AS airport, min(dst) AS component FROM reach GROUP BY src)
+SELECT airport, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

@@ -313,3 +313,16 @@ def reports_for_year(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,
         output,
     )
     return written.lines
+
+
+REPORTS_FOR_YEAR_SQL = f"""
+SELECT 'top_airports' AS report, CAST(row_number() OVER (ORDER BY departures DESC, origin) AS INTEGER) AS position,
+       origin || chr(9) || CAST(departures AS VARCHAR) AS line
+FROM ({TOP_AIRPORTS_SQL}) a
+UNION ALL
+SELECT 'average_delay_us', CAST(row_number() OVER (ORDER BY name) AS INTEGER), name || chr(9) || CAST(avg_delay_ms AS VARCHAR)
+FROM ({AVERAGE_DELAY_US_SQL}) d
+UNION ALL
+SELECT 'popular_aircraft_us', CAST(row_number() OVER (ORDER BY name) AS INTEGER), name || chr(9) || aircraft_types
+FROM ({POPULAR_AIRCRAFT_US_SQL}) p
+"""

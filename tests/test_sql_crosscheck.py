@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import delays, fleet, ingest, quality, reports, traffic, updates
+from tarmac.plans import delays, fleet, ingest, network, quality, reports, traffic, updates
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -71,6 +71,10 @@ CASES = {
     "delay_propagation": (fleet.run_delay_propagation, fleet.DELAY_PROPAGATION_SQL),
     "popular_aircraft_all_airlines": (fleet.run_popular_aircraft_all_airlines, fleet.POPULAR_AIRCRAFT_ALL_AIRLINES_SQL),
     "popular_aircraft_by_year": (fleet.run_popular_aircraft_by_year, fleet.POPULAR_AIRCRAFT_BY_YEAR_SQL),
+    "validate_flights": (quality.run_validate_flights, quality.VALIDATE_FLIGHTS_SQL),
+    "reports_for_year": (reports.reports_for_year, reports.REPORTS_FOR_YEAR_SQL),
+    "hops_from_hub": (network.run_hops_from_hub, network.HOPS_FROM_HUB_SQL),
+    "route_components": (network.run_route_components, network.ROUTE_COMPONENTS_SQL),
 }
 
 
