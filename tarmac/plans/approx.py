@@ -71,10 +71,8 @@ def approx_top_origins(flights: DataFrame, min_share: float = 0.01) -> DataFrame
         .groupBy("origin")
         .agg(F.count(F.lit(1)).alias("departures_est"))
     )
-    total = counts.agg(F.sum("departures_est").alias("n"))
-    return counts.join(F.broadcast(total), F.col("departures_est") >= F.col("n") * min_share).select(
-        "origin", "departures_est"
-    )
+    total = counts.agg(F.sum("departures_est")).first()[0] or 0
+    return counts.where(F.col("departures_est") >= F.lit(total * min_share))
 
 
 def run_approx_top_origins(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,9 +163,8 @@ def predict_cell_medians(model: dict[str, DataFrame], rows: DataFrame) -> DataFr
     out = rows
     for level, keys in enumerate(REGRESSION_CELLS):
         out = out.join(model[f"level{level}"], keys, "left")
-    overall = model["overall"].withColumn("_k", F.lit(1))
-    out = out.withColumn("_k", F.lit(1)).join(F.broadcast(overall), "_k")
-    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(REGRESSION_CELLS))], F.col("m_all"))
+    overall = model["overall"].first()[0]
+    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(REGRESSION_CELLS))], F.lit(overall))
     return out.select("flight_id", pred.cast("double").alias("predicted_delay_ms"))
 
 
