@@ -37,6 +37,15 @@ def _split(src: str, out_dir: str, parts: int, sort_by: str, descending: bool =
     return paths
 
 
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the checkpoint look as if the job died after writing its last batch but before committing it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def _deliver(paths: list[str], source: str, names: list[str] | None = None) -> None:
     for i, p in enumerate(paths):
         name = names[i] if names else os.path.basename(p)
@@ -87,6 +96,11 @@ def test_flight_ingest_adds_no_line_twice(spark, sample, scratch):
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
     bad = spark.read.parquet(quarantine)
     assert bad.count() == bad.select("file_name", "line_no").distinct().count()
+    # A replay of the last batch (as after a crash before its commit) rewrites the same rows.
+    before = got.count()
+    _forget_last_commit(ck)
+    jobs.ingest_flight_stream(spark, source, store, quarantine, ck, trigger=ONE_BY_ONE)
+    assert spark.read.parquet(store).count() == before
 
 
 def test_update_upsert_ignores_arrival_order_and_resends(spark, sample, scratch):
@@ -94,15 +108,23 @@ def test_update_upsert_ignores_arrival_order_and_resends(spark, sample, scratch)
     # Newest updates arrive first: later batches carry older changes.
     parts = _split(f"{sample}/flight_updates.parquet", source, 3, "updated_at", descending=True)
     flights = spark.read.parquet(f"{sample}/flights.parquet")
-    state, quarantine, ck = (os.path.join(scratch, x) for x in ("state", "quarantine", "ck"))
+    changes, quarantine, ck = (os.path.join(scratch, x) for x in ("changes", "quarantine", "ck"))
     _deliver(parts[:2], source)
-    jobs.update_upsert_stream(spark, flights, source, state, quarantine, ck, trigger=ONE_BY_ONE)
+    jobs.update_upsert_stream(spark, flights, source, changes, quarantine, ck, trigger=ONE_BY_ONE)
     _deliver([parts[2], parts[1]], source, ["part-002.parquet", "part-001-resent.parquet"])
-    jobs.update_upsert_stream(spark, flights, source, state, quarantine, ck, trigger=ONE_BY_ONE)
-    got = jobs.current_flights_with_updates(spark, flights, state).select(*jobs.UPSERT_COLUMNS)
+    jobs.update_upsert_stream(spark, flights, source, changes, quarantine, ck, trigger=ONE_BY_ONE)
+    got = jobs.current_flights_with_updates(spark, flights, changes).select(*jobs.UPSERT_COLUMNS)
     updates = spark.read.parquet(f"{sample}/flight_updates.parquet")
     want = apply_flight_updates(flights, updates).select(*jobs.UPSERT_COLUMNS)
     assert_same_rows(got.collect(), want.collect())
+    _forget_last_commit(ck)
+    jobs.update_upsert_stream(spark, flights, source, changes, quarantine, ck, trigger=ONE_BY_ONE)
+    replayed = jobs.current_flights_with_updates(spark, flights, changes).select(*jobs.UPSERT_COLUMNS)
+    assert_same_rows(replayed.collect(), want.collect())
+    # Compacting the log gives the same winners.
+    compacted = os.path.join(scratch, "compacted")
+    jobs.compact_changes(spark, changes, compacted)
+    assert spark.read.parquet(compacted).count() == jobs.current_winners(spark, changes).count()
 
 
 def test_update_windows_count_each_update_once(spark, sample, scratch):
