@@ -129,7 +129,7 @@ def fit_cell_medians(train: DataFrame, accuracy: int = 10_000) -> dict[str, Data
     """The regression model: the training median of the target per cell of every level, and overall.
 
     The median minimises absolute error within a cell, which is what the
-    model is judged on.  ``percentile_approx`` keeps one bounded summary per
+    model is evaluated on.  ``percentile_approx`` keeps one bounded summary per
     cell, so no cell is ever collected.
     """
     model = {}

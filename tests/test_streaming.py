@@ -91,7 +91,7 @@ def test_flight_ingest_adds_no_line_twice(spark, sample, scratch):
     # The third part arrives, and the first part is delivered again under a new name.
     _deliver([parts[2], parts[0]], source, ["part-002.parquet", "part-000-resent.parquet"])
     jobs.ingest_flight_stream(spark, source, store, quarantine, ck, trigger=ONE_BY_ONE)
-    got = spark.read.parquet(store).drop("batch_id")
+    got = spark.read.parquet(store).drop("load_id")
     want = ingest_flight_csv(spark.read.parquet(f"{sample}/feed_lines.parquet"))
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
     bad = spark.read.parquet(quarantine)
@@ -138,3 +138,17 @@ def test_update_windows_count_each_update_once(spark, sample, scratch):
     distinct = spark.read.parquet(f"{sample}/flight_updates.parquet").select("update_id").distinct().count()
     assert 0 < total <= distinct
     assert windows.count() == windows.select("window_start").distinct().count()
+
+
+def test_batch_load_skips_redelivered_files(spark, sample, scratch):
+    from tarmac.plans.ingest import append_flight_lines
+
+    feed = spark.read.parquet(f"{sample}/feed_lines.parquet")
+    store, quarantine = os.path.join(scratch, "store"), os.path.join(scratch, "quarantine")
+    first = append_flight_lines(spark, feed.where("line_no <= 2000"), store, quarantine).count()
+    second = append_flight_lines(spark, feed, store, quarantine).count()
+    again = append_flight_lines(spark, feed, store, quarantine).count()
+    want = ingest_flight_csv(feed)
+    assert first + second == want.count() and again == 0
+    got = spark.read.parquet(store).drop("load_id")
+    assert_same_rows(got.select(*want.columns).collect(), want.collect())
