@@ -120,15 +120,19 @@ def average_delay(delays: DataFrame, group: list[str]) -> DataFrame:
 
 
 def average_delay_us(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
-                     country: str = DEFAULT_COUNTRY) -> DataFrame:
+                     country: str = DEFAULT_COUNTRY, strict: bool = False) -> DataFrame:
     """Mean total delay in ms per airline name of ``country`` in ``year``, by name.
 
     The airline filter runs before the join and the small filtered side is
     broadcast, so flights are never shuffled for the join; the aggregation is
     partial in every task.  Joined rows whose clocks do not parse are left
-    out (see ``unparsable_delay_rows``).
+    out (see ``unparsable_delay_rows``), or, with ``strict=True``, fail the
+    job when it runs.
     """
     delays = airline_delays(flights, airlines, year, country)
+    if strict:
+        delays = delays.withColumn("delay_ms", F.coalesce(
+            F.col("delay_ms"), F.raise_error(F.lit("unparsable clock in a joined flight row")).cast("bigint")))
     return average_delay(delays, ["name"]).select("name", "avg_delay_ms").orderBy("name")
 
 
@@ -295,6 +299,51 @@ def write_year_reports(spark: SparkSession, flights: DataFrame, airlines: DataFr
     return WrittenReports(paths, rejected, numbered)
 
 
+# Column masks of the three reports over the 12-column flight delivery: each
+# report reads only its own columns, and a line is valid for a report when it
+# reaches that report's last column.
+TOP_AIRPORTS_MASK = "0001100001"
+AVERAGE_DELAY_MASK = "01010001111"
+POPULAR_AIRCRAFT_MASK = "010000100000"
+
+
+def write_year_reports_from_csv(spark: SparkSession, flights_csv: str, airlines_csv: str, aircraft_csv: str,
+                                year: str, output: str) -> WrittenReports:
+    """Run the three reports for ``year`` straight from delivered CSV files and write them under ``output``.
+
+    Each report reads the flight file with its own column mask, so a line
+    that is too short for one report can still count in another.
+    """
+    from tarmac.sources.delimited import AIRCRAFT_MASK, AIRLINE_MASK, read_delivery
+    from tarmac.sources.tables import AIRCRAFT_COLUMNS, AIRLINE_COLUMNS, FLIGHT_COLUMNS
+
+    if not year:
+        raise ValueError("a year is required")
+    if not (flights_csv and airlines_csv and aircraft_csv and output):
+        raise ValueError("input paths and an output folder are required")
+    airlines = read_delivery(spark, airlines_csv, AIRLINE_MASK, AIRLINE_COLUMNS)
+    aircraft = read_delivery(spark, aircraft_csv, AIRCRAFT_MASK, AIRCRAFT_COLUMNS)
+    base = output.rstrip("/")
+    reports = {
+        "top_airports": (top_airports(read_delivery(spark, flights_csv, TOP_AIRPORTS_MASK, FLIGHT_COLUMNS), year),
+                         ["origin", "departures"], [F.desc("departures"), F.asc("origin")]),
+        "average_delay_us": (average_delay_us(read_delivery(spark, flights_csv, AVERAGE_DELAY_MASK, FLIGHT_COLUMNS),
+                                              airlines, year), ["name", "avg_delay_ms"], [F.asc("name")]),
+        "popular_aircraft_us": (popular_aircraft_us(read_delivery(spark, flights_csv, POPULAR_AIRCRAFT_MASK,
+                                                                  FLIGHT_COLUMNS), airlines, aircraft),
+                                ["name", "aircraft_types"], [F.asc("name")]),
+    }
+    paths = {}
+    for name, (df, cols, order) in reports.items():
+        paths[name] = f"{base}/{name}"
+        write_text_report(df, paths[name], cols, order)
+    lines = None
+    for name in REPORT_NAMES:
+        part = spark.read.text(paths[name]).select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        lines = part if lines is None else lines.unionByName(part)
+    return WrittenReports(paths, 0, lines)
+
+
 def reports_for_year(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,
                      output: str | None = None) -> DataFrame:
     """Write the three reports for ``year`` and return (report, position, line) for every written line.

@@ -192,3 +192,23 @@ def test_country_and_year_filters_are_exact(spark):
     got = [tuple(r) for r in reports.average_delay_us(flights, airlines, "1996").collect()]
     assert got == [("Alpha", 3600000), ("Coast", 3600000)]
     assert reports.average_delay_us(flights, airlines, "1996").where(F.col("name") == "Coast").count() == 1
+
+
+def test_reports_from_csv_use_each_reports_mask(spark, csv_dir, scratch):
+    # A made-up seven-field flight line counts for the aircraft report only.
+    with open(os.path.join(csv_dir, "flights.csv"), "a") as f:
+        f.write("13,BB,x,1996-08-01,SEA,x,N4\n")
+    written = reports.write_year_reports_from_csv(
+        spark, os.path.join(csv_dir, "flights.csv"), os.path.join(csv_dir, "airlines.csv"),
+        os.path.join(csv_dir, "aircraft.csv"), "1996", os.path.join(scratch, "out"))
+    lines = {(r["report"], r["line"]) for r in written.lines.collect()}
+    assert ("top_airports", "ATL\t3") in lines and ("top_airports", "SEA\t1") not in lines
+    assert ("average_delay_us", "Bravo Air\t-28399666") in lines
+    assert ("popular_aircraft_us", "Bravo Air\t[EMBRAER E190,AIRBUS A320]") in lines
+
+
+def test_strict_delay_report_fails_on_bad_clock(spark):
+    flights = spark.createDataFrame([_flight(1, "AA", "1996-01-01", sd="08:05")], FLIGHT_SCHEMA)
+    airlines = spark.createDataFrame([("AA", "Alpha Air", "United States")], "carrier_code string, name string, country string")
+    with pytest.raises(Exception):
+        reports.average_delay_us(flights, airlines, "1996", strict=True).collect()
