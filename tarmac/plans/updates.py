@@ -27,10 +27,12 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def known_updates(updates: DataFrame, flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split updates into those for flights present in ``flights`` and the orphans.
 
-    Semi and anti joins on flight_id; Spark de-duplicates the build side and,
-    with adaptive execution, splits a skewed flight_id across tasks.
+    Flight ids are made distinct first (a partial aggregate, so copies of a
+    flight collapse before any shuffle); the semi and anti joins then see one
+    row per flight, and adaptive execution splits a flight_id that is hot
+    among the updates across tasks.
     """
-    ids = flights.select("flight_id")
+    ids = flights.select("flight_id").distinct()
     return updates.join(ids, "flight_id", "left_semi"), updates.join(ids, "flight_id", "left_anti")
 
 
