@@ -106,8 +106,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     solution r of r = (1 - d)/N + d * M r (M: the out-weight shares, with
     nothing leaving a node without out-edges) scaled to sum 1.  So a step is
     one join and one aggregation that read the previous vector once, and
-    the single normalisation happens at the end.  Iteration stops when the
-    L1 change over a block is below ``tol * (1 - d)``.
+    the single normalisation happens at the end.  Iteration stops once the
+    L1 distance to the fixed point is provably below ``tol``.
     """
     spark = nodes.sparkSession
     shared_folder(spark)
@@ -123,11 +123,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             (F.lit(base) + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")
         )
 
+    # After a block of BLOCK steps the L1 distance to the fixed point is at most
+    # damping^BLOCK / (1 - damping^BLOCK) times the change over that block.
+    shrink = damping ** BLOCK / (1 - damping ** BLOCK)
+
     def converged(old: DataFrame, new: DataFrame) -> bool:
         delta = new.join(old.withColumnRenamed("rank", "_old"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
-        return delta is not None and delta < tol * (1 - damping)
+        return delta is not None and delta * shrink < tol
 
     start = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     r = _iterate(start, step, converged, max_blocks)
