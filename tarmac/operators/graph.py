@@ -40,13 +40,9 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame],
     return state
 
 
-def _same_values(key: str, value: str) -> Callable[[DataFrame, DataFrame], bool]:
-    def check(old: DataFrame, new: DataFrame) -> bool:
-        diff = new.join(old.withColumnRenamed(value, "_old"), key, "full_outer").where(
-            ~F.col(value).eqNullSafe(F.col("_old"))
-        )
-        return diff.limit(1).count() == 0
-    return check
+def _nothing_changed(old: DataFrame, new: DataFrame) -> bool:
+    """Monotone propagation is done once its last step changed no value."""
+    return new.where(F.col("changed")).limit(1).count() == 0
 
 
 def _self_loops(nodes: DataFrame, **extra) -> DataFrame:
@@ -59,20 +55,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_blocks: int = 2
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Each
     step every node takes the smallest label among itself and its
-    neighbours (a self-loop per node carries its own label, so a step reads
-    the previous labels once); stops when a whole block changes nothing.
-    Returns (node, component).
+    neighbours.  A self-loop per node carries its own label, so a step reads
+    the previous labels once and can tell whether the label changed; labels
+    only decrease, so a step without change ends the iteration.  Returns
+    (node, component).
     """
     shared_folder(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.unionByName(_self_loops(nodes)).distinct().checkpoint(eager=True)
+    links = (both.where(F.col("src") != F.col("dst")).distinct().withColumn("own", F.lit(False))
+             .unionByName(_self_loops(nodes, own=True)).checkpoint(eager=True))
 
     def step(labels: DataFrame) -> DataFrame:
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src")
-        return offered.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label"))
+        offered = links.join(labels.select(F.col("node").alias("src"), "label"), "src")
+        agg = offered.groupBy(F.col("dst").alias("node")).agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("_old"))
+        return agg.select("node", "label", (F.col("label") < F.col("_old")).alias("changed"))
 
-    start = nodes.select("node", F.col("node").alias("label"))
-    labels = _iterate(start, step, _same_values("node", "label"), max_blocks)
+    start = nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed"))
+    labels = _iterate(start, step, _nothing_changed, max_blocks)
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -80,8 +80,9 @@ def reachable_hops(nodes: DataFrame, edges: DataFrame, source: str, max_blocks:
     """Fewest directed edges from ``source`` to every reachable node; returns (node, hops).
 
     Bellman-Ford with unit weights: each step offers hops + 1 along every
-    edge out of a reached node (and hops + 0 along a self-loop) and keeps
-    the minimum per node.
+    edge out of a reached node (and hops + 0 along its self-loop) and keeps
+    the minimum per node; hop counts only decrease and new nodes only
+    appear, so a step that changes nothing ends the iteration.
     """
     spark = edges.sparkSession
     shared_folder(spark)
@@ -89,11 +90,13 @@ def reachable_hops(nodes: DataFrame, edges: DataFrame, source: str, max_blocks:
              .unionByName(_self_loops(nodes, w=0)).checkpoint(eager=True))
 
     def step(dist: DataFrame) -> DataFrame:
-        offered = links.join(dist.withColumnRenamed("node", "src"), "src")
-        return offered.groupBy(F.col("dst").alias("node")).agg(F.min(F.col("hops") + F.col("w")).alias("hops"))
+        offered = links.join(dist.select(F.col("node").alias("src"), "hops"), "src")
+        agg = offered.groupBy(F.col("dst").alias("node")).agg(
+            F.min(F.col("hops") + F.col("w")).alias("hops"), F.min(F.when(F.col("w") == 0, F.col("hops"))).alias("_old"))
+        return agg.select("node", "hops", (F.col("_old").isNull() | (F.col("hops") < F.col("_old"))).alias("changed"))
 
-    start = spark.createDataFrame([(source, 0)], "node string, hops int")
-    return _iterate(start, step, _same_values("node", "hops"), max_blocks)
+    start = spark.createDataFrame([(source, 0, True)], "node string, hops int, changed boolean")
+    return _iterate(start, step, _nothing_changed, max_blocks).select("node", "hops")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
