@@ -395,3 +395,39 @@ WITH daily AS (
 SELECT carrier_code, flight_date, flights, day_mean_ms, (day_mean_ms - mu) / sigma AS z
 FROM s WHERE sigma > 0 AND abs(day_mean_ms - mu) > 3 * sigma
 """
+
+
+# --------------------------------------------------------------------------- distribution
+
+def airline_delay_histogram(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
+                            country: str = DEFAULT_COUNTRY, bin_ms: int = 900_000) -> DataFrame:
+    """Distribution of total delay per airline name of ``country`` in ``year``, in fixed-width bins.
+
+    ``bin_start_ms`` is the lower edge of a ``bin_ms``-wide bin (15 minutes by
+    default; early flights fall in negative bins); ``share`` is the bin's
+    fraction of the airline's counted flights.  The flights are those the
+    mean-delay report averages, so the histogram explains that mean.
+    """
+    delays = airline_delays(flights, airlines, year, country, parsable_only=True)
+    bins = delays.groupBy("name", (F.floor(F.col("delay_ms") / bin_ms) * bin_ms).cast("bigint").alias("bin_start_ms")) \
+        .agg(F.count(F.lit(1)).alias("flights"))
+    per_airline = bins.groupBy("name").agg(F.sum("flights").alias("_total"))
+    return bins.join(per_airline, "name").select(
+        "name", "bin_start_ms", "flights", (F.col("flights") / F.col("_total")).alias("share"))
+
+
+def run_airline_delay_histogram(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    return airline_delay_histogram(_flights(spark, folder), _airlines(spark, folder), year)
+
+
+AIRLINE_DELAY_HISTOGRAM_SQL = f"""
+WITH d AS (
+  SELECT a.name, {q.total_delay()} AS v
+  FROM flights f JOIN airlines a ON f.carrier_code = a.carrier_code
+  WHERE a.country = '{DEFAULT_COUNTRY}' AND {q.year_token('f.flight_date')} = '{DEFAULT_YEAR}' AND {q.completed()}
+), b AS (
+  SELECT name, CAST(floor(v / 900000) * 900000 AS BIGINT) AS bin_start_ms, count(*) AS flights
+  FROM d WHERE v IS NOT NULL GROUP BY ALL
+)
+SELECT name, bin_start_ms, flights, flights / sum(flights) OVER (PARTITION BY name) AS share FROM b
+"""

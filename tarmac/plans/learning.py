@@ -125,7 +125,7 @@ def total_delay_rows(flights: DataFrame) -> DataFrame:
     return schedule_features(rows).withColumn("target", total_delay_ms().cast("double"))
 
 
-def fit_cell_medians(train: DataFrame, accuracy: int = 10_000) -> dict[str, DataFrame]:
+def fit_cell_medians(train: DataFrame, accuracy: int = 1_000) -> dict[str, DataFrame]:
     """The regression model: the training median of the target per cell of every level, and overall.
 
     The median minimises absolute error within a cell, which is what the

@@ -48,6 +48,7 @@ CASES = {
     "midnight_crossings": (delays.run_midnight_crossings, delays.MIDNIGHT_CROSSINGS_SQL),
     "rolling_airport_delay": (delays.run_rolling_airport_delay, delays.ROLLING_AIRPORT_DELAY_SQL),
     "daily_delay_anomalies": (delays.run_daily_delay_anomalies, delays.DAILY_DELAY_ANOMALIES_SQL),
+    "airline_delay_histogram": (delays.run_airline_delay_histogram, delays.AIRLINE_DELAY_HISTOGRAM_SQL),
     "unknown_carrier_flights": (quality.run_unknown_carrier_flights, quality.UNKNOWN_CARRIER_FLIGHTS_SQL),
     "unknown_tail_flights": (quality.run_unknown_tail_flights, quality.UNKNOWN_TAIL_FLIGHTS_SQL),
     "unknown_airport_codes": (quality.run_unknown_airport_codes, quality.UNKNOWN_AIRPORT_CODES_SQL),
