@@ -79,34 +79,65 @@ FROM latest l LEFT JOIN dep USING (flight_id) LEFT JOIN arr USING (flight_id)
 """
 
 
-def flight_version_history(flights: DataFrame, updates: DataFrame) -> DataFrame:
+def flight_version_history(flights: DataFrame, updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every version of each flight's actual times and tail, with validity intervals.
 
     Version 0 is the current flights row (valid_from NULL); version i applies
-    the i-th update in event order, each field keeping its previous value
-    when the update leaves it NULL (``last(..., ignorenulls)`` over the
-    versions so far).  valid_to is the next version's valid_from.
+    the i-th update in event order (updated_at, update_id), each field
+    keeping its previous value when the update leaves it NULL.  valid_to is
+    the next version's valid_from.
+
+    The scan runs in two levels so that a flight with a huge number of
+    updates is spread over many tasks: updates are grouped into event-time
+    buckets of ``bucket_seconds``; each (flight, bucket) is summarised (its
+    size and newest non-NULL value per field); a per-flight window over
+    these few summary rows gives every bucket its first version number and
+    the values carried into it; the row-level window then runs per
+    (flight, bucket).
     """
     current = latest_flights(flights)
     known, _ = known_updates(updates, flights)
-    known = known.dropDuplicates(["update_id"])
-    base = current.select(
-        "flight_id", F.lit(None).cast("bigint").alias("update_id"), F.lit(None).cast("timestamp").alias("valid_from"),
-        *FIELDS, F.lit(0).alias("_src"),
+    steps = known.dropDuplicates(["update_id"]).select(
+        "flight_id", "update_id", F.col("updated_at").alias("valid_from"), *FIELDS,
+        F.call_function("div", F.unix_seconds("updated_at"), F.lit(bucket_seconds)).alias("bucket"),
     )
-    steps = known.select("flight_id", "update_id", F.col("updated_at").alias("valid_from"), *FIELDS,
-                         F.lit(1).alias("_src"))
-    rows = base.unionByName(steps)
-    order = Window.partitionBy("flight_id").orderBy("_src", "valid_from", "update_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(
+
+    def newest(c: str):
+        return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("valid_from").alias("t"),
+                                                         F.col("update_id").alias("i"), F.col(c).alias("v"))))
+
+    buckets = steps.groupBy("flight_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("valid_from").alias("first_from"),
+        *[newest(c).alias(f"last_{c}") for c in FIELDS],
+    )
+    by_bucket = Window.partitionBy("flight_id").orderBy("bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    base = current.select("flight_id", *[F.col(c).alias(f"base_{c}") for c in FIELDS])
+    buckets = buckets.select(
+        "flight_id", "bucket", "first_from",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.lead("first_from").over(by_bucket).alias("next_from"),
+        *[F.max(f"last_{c}").over(earlier)["v"].alias(f"carry_{c}") for c in FIELDS],
+    ).join(base, "flight_id")
+
+    within = Window.partitionBy("flight_id", "bucket").orderBy("valid_from", "update_id")
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    versions = steps.join(buckets, ["flight_id", "bucket"]).select(
         "flight_id",
-        (F.row_number().over(order) - 1).cast("int").alias("version"),
+        (F.col("offset") + F.row_number().over(within)).cast("int").alias("version"),
         "update_id",
         "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
-        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in FIELDS],
+        F.coalesce(F.lead("valid_from").over(within), F.col("next_from")).alias("valid_to"),
+        *[F.coalesce(F.last(c, ignorenulls=True).over(upto), F.col(f"carry_{c}"), F.col(f"base_{c}")).alias(c)
+          for c in FIELDS],
+    )
+    first_update = buckets.where(F.col("offset") == 0).select("flight_id", F.col("first_from").alias("valid_to"))
+    originals = current.join(first_update, "flight_id", "left").select(
+        "flight_id", F.lit(0).alias("version"), F.lit(None).cast("bigint").alias("update_id"),
+        F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", *FIELDS,
     )
+    return originals.unionByName(versions)
 
 
 def run_flight_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,14 @@ def test_step_matches_sql(spark, data_root, key):
     got = getattr(steps, f"run_{key}")(spark, folder).collect()
     want = duck(folder).execute(getattr(steps, f"{key.upper()}_SQL")).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 86400 * 400])
+def test_version_history_does_not_depend_on_buckets(spark, data_root, bucket_seconds):
+    from tarmac.plans import updates as u
+
+    folder = f"{data_root}/odd"
+    flights = spark.read.parquet(f"{folder}/flights.parquet")
+    feed = spark.read.parquet(f"{folder}/flight_updates.parquet")
+    got = u.flight_version_history(flights, feed, bucket_seconds).collect()
+    assert_same_rows(got, duck(folder).execute(u.FLIGHT_VERSION_HISTORY_SQL).fetchall())
