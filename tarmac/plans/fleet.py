@@ -23,18 +23,31 @@ CLOCKS = ("scheduled_departure", "scheduled_arrival", "actual_departure", "actua
 
 
 def aircraft_days(flights: DataFrame) -> DataFrame:
-    """Current flights with tail, ISO date and all clocks, with prev_* columns of the same aircraft-day."""
+    """Current flights with tail, ISO date and all clocks, with prev_* columns of the same aircraft-day.
+
+    The predecessor is found in two levels so that no (tail, day) - even a
+    placeholder tail shared by a large share of the rows - has to be ordered
+    in one task: rows are bucketed by scheduled hour, the last flight of
+    every (tail, day, hour) bucket is carried forward through a per-day
+    window over at most a few dozen bucket rows, and the row-level ``lag``
+    runs per bucket, falling back to the carried flight for a bucket's
+    first row.
+    """
     current = latest_flights(flights)
     ms = {c: clock_ms(c) for c in CLOCKS}
     rows = current.where(present("tail_number") & is_iso_date() & clocks_parse(*CLOCKS)).select(
         "flight_id", "tail_number", "flight_date", *[ms[c].alias(f"{c}_ms") for c in CLOCKS]
-    )
-    w = Window.partitionBy("tail_number", "flight_date").orderBy("scheduled_departure_ms", "flight_id")
-    return rows.select(
-        "*",
-        F.lag("flight_id").over(w).alias("prev_flight_id"),
-        F.lag("actual_arrival_ms").over(w).alias("prev_actual_arrival_ms"),
-        F.lag("scheduled_arrival_ms").over(w).alias("prev_scheduled_arrival_ms"),
+    ).withColumn("_hour", F.call_function("div", F.col("scheduled_departure_ms"), F.lit(3_600_000)))
+    day = ["tail_number", "flight_date"]
+    carried = ["flight_id", "actual_arrival_ms", "scheduled_arrival_ms"]
+    last_in_hour = rows.groupBy(*day, "_hour").agg(
+        F.max(F.struct("scheduled_departure_ms", *carried)).alias("_last"))
+    by_hour = Window.partitionBy(*day).orderBy("_hour")
+    carry = last_in_hour.select(*day, "_hour", F.lag("_last").over(by_hour).alias("_carry"))
+    w = Window.partitionBy(*day, "_hour").orderBy("scheduled_departure_ms", "flight_id")
+    return rows.join(carry, [*day, "_hour"]).select(
+        "flight_id", "tail_number", "flight_date", *[f"{c}_ms" for c in CLOCKS],
+        *[F.coalesce(F.lag(c).over(w), F.col(f"_carry.{c}")).alias(f"prev_{c}") for c in carried],
     ).where(F.col("prev_flight_id").isNotNull())
 
 
