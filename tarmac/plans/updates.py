@@ -8,6 +8,9 @@ and status.  The current flights table is the newest report of every flight
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,8 +143,14 @@ def flight_version_history(flights: DataFrame, updates: DataFrame, bucket_second
     return originals.unionByName(versions)
 
 
-def run_flight_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    return flight_version_history(*_tables(spark, folder))
+def run_flight_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the version history as a table (see ``append_history``) and return it.
+
+    ``output`` defaults to a new folder under ``spark.checkpoint.dir``.
+    """
+    path = output or f"{shared_folder(spark)}/history/{uuid.uuid4().hex}"
+    append_history(spark, flight_version_history(*_tables(spark, folder)), path)
+    return spark.read.parquet(path).drop("state")
 
 
 FLIGHT_VERSION_HISTORY_SQL = f"""
@@ -167,22 +176,22 @@ WINDOW w AS (PARTITION BY flight_id ORDER BY src, valid_from, update_id)
 def append_history(spark: SparkSession, history: DataFrame, path: str) -> None:
     """Add versions to a stored history table without rewriting closed ones.
 
-    Stored rows with a valid_to are closed and never touched; only the open
-    (last) version of each flight changes when newer versions arrive, so the
-    store keeps closed versions in ``closed=true`` and rewrites the small
-    ``closed=false`` partition.
+    A stored version with a valid_to is closed and never touched again; only
+    the open (last) version of each flight changes when newer versions
+    arrive.  So the table is partitioned by ``state``: new closed versions
+    are appended to ``state=closed`` (skipping any already stored), and the
+    small ``state=open`` partition is replaced.
     """
-    marked = history.withColumn("closed", F.col("valid_to").isNotNull())
+    marked = history.withColumn("state", F.when(F.col("valid_to").isNotNull(), "closed").otherwise("open"))
     try:
-        stored_closed = spark.read.parquet(path).where("closed")
-    except Exception:  # first write: no table yet
+        stored_closed = spark.read.parquet(path).where(F.col("state") == "closed")
+    except AnalysisException:
         stored_closed = None
-    new_closed = marked.where("closed")
+    new_closed = marked.where(F.col("state") == "closed")
     if stored_closed is not None:
         new_closed = new_closed.join(stored_closed.select("flight_id", "version"), ["flight_id", "version"], "left_anti")
-    new_closed.write.mode("append").partitionBy("closed").parquet(path)
-    (marked.where(~F.col("closed")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("closed").parquet(path))
+    new_closed.write.mode("append").partitionBy("state").parquet(path)
+    marked.where(F.col("state") == "open").drop("state").write.mode("overwrite").parquet(f"{path.rstrip('/')}/state=open")
 
 
 # --------------------------------------------------------------------------- feed reports

@@ -152,3 +152,23 @@ def test_batch_load_skips_redelivered_files(spark, sample, scratch):
     assert first + second == want.count() and again == 0
     got = spark.read.parquet(store).drop("load_id")
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
+
+
+def test_history_appends_without_rewriting_closed_versions(spark, sample, scratch):
+    from pyspark.sql import functions as F
+
+    from tarmac.plans.updates import append_history, flight_version_history
+
+    flights = spark.read.parquet(f"{sample}/flights.parquet")
+    feed = spark.read.parquet(f"{sample}/flight_updates.parquet")
+    cut = feed.agg(F.expr("percentile_approx(unix_seconds(updated_at), 0.5)")).first()[0]
+    path = os.path.join(scratch, "history")
+    append_history(spark, flight_version_history(flights, feed.where(F.unix_seconds("updated_at") <= cut)), path)
+    closed_before = {tuple(r) for r in spark.read.parquet(path).where("state = 'closed'").collect()}
+    append_history(spark, flight_version_history(flights, feed), path)
+    stored = spark.read.parquet(path)
+    want = flight_version_history(flights, feed)
+    assert_same_rows(stored.drop("state").select(*want.columns).collect(), want.collect())
+    # Versions closed by the first load are still there, unchanged.
+    closed_after = {tuple(r) for r in stored.where("state = 'closed'").collect()}
+    assert closed_before <= closed_after
