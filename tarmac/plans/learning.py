@@ -107,73 +107,96 @@ def run_delay_classifier(spark: SparkSession, folder: str, model_path: str | Non
 
 # --------------------------------------------------------------------------- regression
 
-# Cells from finest to coarsest; a flight is predicted by the finest cell with
-# enough training rows, else the training median of all rows.
-REGRESSION_CELLS = [
-    ["f_carrier_code", "f_origin", "f_dep_hour"],
-    ["f_carrier_code", "f_dep_hour"],
-    ["f_origin", "f_dep_hour"],
-    ["f_dep_hour", "f_month"],
-    ["f_carrier_code"],
-]
-MIN_CELL_ROWS = 30
+# Additive L1 model: prediction = overall median + one effect per factor level.
+# Each factor is a schedule-time key (or a pair of keys).
+REGRESSION_FACTORS = {
+    "dep_hour": ["f_dep_hour"],
+    "arr_hour": ["f_arr_hour"],
+    "month": ["f_month"],
+    "weekday": ["f_weekday"],
+    "carrier": ["f_carrier_code"],
+    "origin": ["f_origin"],
+    "destination": ["f_destination"],
+    "carrier_hour": ["f_carrier_code", "f_dep_hour"],
+    "origin_hour": ["f_origin", "f_dep_hour"],
+}
+MIN_LEVEL_ROWS = 50
+SHRINK_ROWS = 50
+BACKFIT_ROUNDS = 2
 
 
 def total_delay_rows(flights: DataFrame) -> DataFrame:
     """ISO-dated completed flights with all four clocks, with target = total delay (ms, double)."""
     rows = flights.where(is_iso_date() & completed() & clocks_parse(*CLOCKS))
-    return schedule_features(rows).withColumn("target", total_delay_ms().cast("double"))
-
-
-def fit_cell_medians(train: DataFrame, accuracy: int = 1_000) -> dict[str, DataFrame]:
-    """The regression model: the training median of the target per cell of every level, and overall.
-
-    The median minimises absolute error within a cell, which is what the
-    model is evaluated on.  ``percentile_approx`` keeps one bounded summary per
-    cell, so no cell is ever collected.
+    rows = schedule_features(rows).withColumn("target", total_delay_ms().cast("double"))
+    return rows.select("*", *[F.concat_ws("|", *cols).alias(f"k_{name}") for name, cols in REGRESSION_FACTORS.items()])
+
+
+def _effect_sum(rows: DataFrame, effects: dict[str, DataFrame], skip: str | None = None):
+    """``rows`` joined to every factor's effect table but ``skip``, and the column summing the effects."""
+    total = F.lit(0.0)
+    for name, table in effects.items():
+        if name == skip:
+            continue
+        rows = rows.join(F.broadcast(table), f"k_{name}", "left")
+        total = total + F.coalesce(F.col(f"e_{name}"), F.lit(0.0))
+    return rows, total
+
+
+def fit_additive_medians(train: DataFrame, accuracy: int = 1_000) -> tuple[float, dict[str, DataFrame]]:
+    """Fit the additive median model by backfitting; returns (overall median, effect table per factor).
+
+    Each step replaces one factor's effects by the per-level median of the
+    residual left by the other factors (the L1-optimal update), shrunk
+    toward zero for levels with few rows; levels with fewer than
+    ``MIN_LEVEL_ROWS`` rows get no effect.  A step is one grouped
+    ``percentile_approx`` over the training rows; its result has one row
+    per level (at most carriers x hours or airports x hours), a model
+    parameter table small enough to broadcast to the next steps.
     """
-    model = {}
-    for level, keys in enumerate(REGRESSION_CELLS):
-        model[f"level{level}"] = (
-            train.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("target", 0.5, accuracy).alias(f"m{level}"))
-            .where(F.col("n") >= MIN_CELL_ROWS)
-            .drop("n")
-        )
-    model["overall"] = train.agg(F.percentile_approx("target", 0.5, accuracy).alias("m_all"))
-    return model
-
-
-def save_cell_medians(model: dict[str, DataFrame], path: str) -> None:
-    for name, table in model.items():
+    spark = train.sparkSession
+    base = float(train.agg(F.percentile_approx("target", 0.5, accuracy)).first()[0])
+    effects: dict[str, DataFrame] = {}
+    for _ in range(BACKFIT_ROUNDS):
+        for name in REGRESSION_FACTORS:
+            joined, others = _effect_sum(train, effects, skip=name)
+            stats = (
+                joined.groupBy(f"k_{name}")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx(F.col("target") - F.lit(base) - others, 0.5, accuracy).alias("m"))
+                .where(F.col("n") >= MIN_LEVEL_ROWS)
+                .collect()
+            )
+            params = [(r[0], float(r["m"]) * r["n"] / (r["n"] + SHRINK_ROWS)) for r in stats]
+            effects[name] = spark.createDataFrame(params, f"k_{name} string, e_{name} double")
+    return base, effects
+
+
+def save_additive_medians(spark: SparkSession, model: tuple[float, dict[str, DataFrame]], path: str) -> None:
+    base, effects = model
+    spark.createDataFrame([(base,)], "base double").write.mode("overwrite").parquet(f"{path}/base")
+    for name, table in effects.items():
         table.write.mode("overwrite").parquet(f"{path}/{name}")
 
 
-def load_cell_medians(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    names = [f"level{i}" for i in range(len(REGRESSION_CELLS))] + ["overall"]
-    return {name: spark.read.parquet(f"{path}/{name}") for name in names}
+def load_additive_medians(spark: SparkSession, path: str) -> tuple[float, dict[str, DataFrame]]:
+    base = spark.read.parquet(f"{path}/base").first()[0]
+    return base, {name: spark.read.parquet(f"{path}/{name}") for name in REGRESSION_FACTORS}
 
 
-def predict_cell_medians(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """(flight_id, predicted_delay_ms) from the finest cell that has a median.
-
-    Cell tables hold one row per cell (bounded by carriers x airports x
-    hours), so each lookup is a left join Spark can broadcast.
-    """
-    out = rows
-    for level, keys in enumerate(REGRESSION_CELLS):
-        out = out.join(model[f"level{level}"], keys, "left")
-    overall = model["overall"].first()[0]
-    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(REGRESSION_CELLS))], F.lit(overall))
-    return out.select("flight_id", pred.cast("double").alias("predicted_delay_ms"))
+def predict_additive_medians(model: tuple[float, dict[str, DataFrame]], rows: DataFrame) -> DataFrame:
+    """(flight_id, predicted_delay_ms) for rows prepared by ``total_delay_rows``."""
+    base, effects = model
+    joined, total = _effect_sum(rows, effects)
+    return joined.select("flight_id", (F.lit(base) + total).alias("predicted_delay_ms"))
 
 
 def delay_regression(flights: DataFrame, model_path: str) -> DataFrame:
     """Train on 2016-2017, save the model to ``model_path``, predict every 2018 row."""
     spark = flights.sparkSession
     rows = total_delay_rows(flights)
-    save_cell_medians(fit_cell_medians(rows.where(F.col("year").isin(*TRAIN_YEARS))), model_path)
-    return predict_cell_medians(load_cell_medians(spark, model_path), rows.where(F.col("year") == TEST_YEAR))
+    save_additive_medians(spark, fit_additive_medians(rows.where(F.col("year").isin(*TRAIN_YEARS))), model_path)
+    return predict_additive_medians(load_additive_medians(spark, model_path), rows.where(F.col("year") == TEST_YEAR))
 
 
 def run_delay_regression(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
