@@ -23,7 +23,6 @@ from tarmac.functions import (
     departure_delay_ms,
     flight_day,
     is_iso_date,
-    present,
     total_delay_ms,
     year_matches,
     year_token,

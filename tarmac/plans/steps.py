@@ -81,9 +81,8 @@ def write_delivered_files(feed: DataFrame, path: str) -> None:
 def run_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Round trip: delivered flight lines written as files, then read back, header skipped, as text."""
     path = _scratch(spark, "csv_scan")
-    write_delivered_files(data_lines(_t(spark, folder, "feed_lines"), F.col("file_name").startswith("flights_"))
-                          .unionByName(_t(spark, folder, "feed_lines").where(
-                              F.col("file_name").startswith("flights_") & (F.col("line_no") == 1))), path)
+    feed = _t(spark, folder, "feed_lines")
+    write_delivered_files(feed.where(F.col("file_name").startswith("flights_")), path)
     lines = read_lines(spark, f"{path}/*")
     return lines.select(F.regexp_extract("file_name", r"file_name=([^/]+)/", 1).alias("file_name"), "line")
 

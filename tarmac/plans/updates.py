@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_flights
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.updates import FIELDS, apply_winners, update_winners
 from tarmac.plans import sqltext as q
 from tarmac.session import shared_folder
