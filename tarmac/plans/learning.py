@@ -155,6 +155,9 @@ def fit_additive_medians(train: DataFrame, accuracy: int = 1_000) -> tuple[float
     parameter table small enough to broadcast to the next steps.
     """
     spark = train.sparkSession
+    # Every step rescans the training rows, so keep just the keys and target in memory
+    # (a lost block is recomputed from the scan).
+    train = train.select("target", *[f"k_{name}" for name in REGRESSION_FACTORS]).cache()
     base = float(train.agg(F.percentile_approx("target", 0.5, accuracy)).first()[0])
     effects: dict[str, DataFrame] = {}
     for _ in range(BACKFIT_ROUNDS):
@@ -169,6 +172,7 @@ def fit_additive_medians(train: DataFrame, accuracy: int = 1_000) -> tuple[float
             )
             params = [(r[0], float(r["m"]) * r["n"] / (r["n"] + SHRINK_ROWS)) for r in stats]
             effects[name] = spark.createDataFrame(params, f"k_{name} string, e_{name} double")
+    train.unpersist()
     return base, effects
 
 
