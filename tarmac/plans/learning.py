@@ -122,7 +122,7 @@ REGRESSION_FACTORS = {
 }
 MIN_LEVEL_ROWS = 50
 SHRINK_ROWS = 50
-BACKFIT_ROUNDS = 2
+BACKFIT_ROUNDS = 1
 
 
 def total_delay_rows(flights: DataFrame) -> DataFrame:
