@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings suited to the reports at scale; all are standard Spark options.
@@ -31,12 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder, as named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their
-    state there.  The setting must be present: a machine-local default would
-    not survive the loss of an executor.
+    state there.  On a cluster the setting must be present, since a
+    machine-local folder would not survive the loss of an executor; in local
+    mode a temporary folder is made when it is missing.
     """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # Local mode runs every task in this process, so a private temporary folder is shared by all.
+        folder = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
