@@ -57,3 +57,34 @@ def test_clusters_and_forecast_shapes(spark, data_root):
     forecast = learning.departure_forecast(flights, hubs=2, horizon_days=14).collect()
     assert len(forecast) == 28
     assert all(r["departures_forecast"] >= 0 for r in forecast)
+
+
+def test_forecast_is_the_weekday_mean_of_recent_weeks(spark, data_root):
+    import datetime as dt
+    from collections import Counter
+
+    flights = spark.read.parquet(f"{data_root}/sf0.01/flights.parquet")
+    rows = flights.where(
+        F.col("actual_departure").isNotNull() & (F.col("actual_departure") != "")
+        & F.col("flight_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    ).select("origin", "flight_date").collect()
+    daily, totals = Counter(), Counter()
+    for r in rows:
+        try:
+            day = dt.date.fromisoformat(r["flight_date"])
+        except ValueError:
+            continue
+        daily[(r["origin"], day)] += 1
+        totals[r["origin"]] += 1
+    hubs = sorted(totals, key=lambda o: (-totals[o], o))[:2]
+    got = learning.departure_forecast(flights, hubs=2, horizon_days=14).collect()
+    assert {r["origin"] for r in got} == set(hubs)
+    for hub in hubs:
+        last = max(d for (o, d) in daily if o == hub)
+        start = last - dt.timedelta(days=55)
+        for r in (x for x in got if x["origin"] == hub):
+            day = dt.date.fromisoformat(r["forecast_date"])
+            assert last < day <= last + dt.timedelta(days=14)
+            same = [daily[(hub, d)] for (o, d) in list(daily) if o == hub and start <= d <= last
+                    and d.weekday() == day.weekday()]
+            assert abs(r["departures_forecast"] - sum(same) / 8) < 1e-9
