@@ -172,3 +172,25 @@ def test_history_appends_without_rewriting_closed_versions(spark, sample, scratc
     # Versions closed by the first load are still there, unchanged.
     closed_after = {tuple(r) for r in stored.where("state = 'closed'").collect()}
     assert closed_before <= closed_after
+
+
+def test_update_windows_drop_updates_behind_the_watermark(spark, sample, scratch):
+    table = pq.read_table(f"{sample}/flight_updates.parquet").sort_by([("updated_at", "ascending")])
+    n = table.num_rows
+    source = os.path.join(scratch, "src")
+    os.makedirs(source)
+    # The newest half arrives first, then a few more new updates, then the oldest quarter -
+    # long behind the watermark.  Spark filters late rows against the watermark of the
+    # previous batch, so the old updates come two batches after the new ones.
+    parts = [table.slice(n // 2, n // 2 - 20), table.slice(n - 20), table.slice(0, n // 4)]
+    for i, part in enumerate(parts):
+        path = os.path.join(source, f"part-{i:03d}.parquet")
+        pq.write_table(part, path)
+        # Files are picked up in modification-time order; make the arrival order explicit.
+        os.utime(path, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.update_window_stream(spark, source, out, ck, watermark="1 hour", trigger=ONE_BY_ONE)
+    windows = spark.read.parquet(out)
+    cutoff = table.column("updated_at")[n // 2].as_py().replace(tzinfo=None)
+    assert windows.where(windows.window_end <= cutoff).count() == 0
+    assert windows.count() > 0
