@@ -95,3 +95,10 @@ def sample_flights_by_airline(flights: DataFrame, fraction: float = 0.01, seed:
 def run_sample_flights_by_airline(spark: SparkSession, folder: str, fraction: float = 0.01,
                                   seed: int = 17) -> DataFrame:
     return sample_flights_by_airline(read_table(spark, folder, "flights"), fraction, seed)
+
+
+APPROX_TOP_ORIGINS_SQL = """
+WITH c AS (SELECT origin, count(*) AS departures_est FROM flights
+           WHERE actual_departure IS NOT NULL AND actual_departure <> '' GROUP BY origin)
+SELECT origin, departures_est FROM c WHERE departures_est >= 0.01 * (SELECT sum(departures_est) FROM c)
+"""
