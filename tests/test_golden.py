@@ -212,3 +212,20 @@ def test_strict_delay_report_fails_on_bad_clock(spark):
     airlines = spark.createDataFrame([("AA", "Alpha Air", "United States")], "carrier_code string, name string, country string")
     with pytest.raises(Exception):
         reports.average_delay_us(flights, airlines, "1996", strict=True).collect()
+
+
+def test_delivery_quarantine_keeps_short_lines(spark, scratch):
+    from tarmac.plans.ingest import run_ingest_airline_csv
+
+    # Made-up delivery lines in the feed layout: a header, a short line and two valid lines.
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    spark.createDataFrame(
+        [("airlines_delivery.csv", 1, "carrier_code,name,country"), ("airlines_delivery.csv", 2, "AA,Short"),
+         ("airlines_delivery.csv", 3, "BB,Bravo,United States"), ("airlines_delivery.csv", 4, "CC,Coast,Canada,x")],
+        "file_name string, line_no bigint, line string").write.parquet(os.path.join(folder, "feed_lines.parquet"))
+    out = os.path.join(scratch, "out")
+    rows = run_ingest_airline_csv(spark, folder, out).collect()
+    assert sorted((r["line_no"], r["carrier_code"]) for r in rows) == [(3, "BB"), (4, "CC")]
+    bad = spark.read.parquet(os.path.join(out, "airlines_quarantine")).collect()
+    assert [(r["line_no"], r["fields"], r["reason"]) for r in bad] == [(2, 2, "short_line")]
