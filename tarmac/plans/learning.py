@@ -284,3 +284,27 @@ def departure_forecast(flights: DataFrame, hubs: int = 5, horizon_days: int = 28
 
 def run_departure_forecast(spark: SparkSession, folder: str, hubs: int = 5, horizon_days: int = 28) -> DataFrame:
     return departure_forecast(read_table(spark, folder, "flights"), hubs, horizon_days)
+
+
+DEPARTURE_FORECAST_SQL = """
+WITH daily AS (
+  SELECT origin, CAST(flight_date AS DATE) AS day, count(*) AS departures FROM flights
+  WHERE actual_departure IS NOT NULL AND actual_departure <> ''
+    AND regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(flight_date AS DATE) IS NOT NULL
+  GROUP BY ALL
+), top AS (
+  SELECT origin FROM daily GROUP BY origin ORDER BY sum(departures) DESC, origin LIMIT 5
+), last AS (
+  SELECT origin, max(day) AS last_day FROM daily WHERE origin IN (SELECT origin FROM top) GROUP BY origin
+), by_weekday AS (
+  SELECT d.origin, dayofweek(d.day) AS wd, sum(d.departures) / 8.0 AS f
+  FROM daily d JOIN last l ON d.origin = l.origin WHERE d.day >= l.last_day - INTERVAL 55 DAY GROUP BY ALL
+), future AS (
+  SELECT origin, CAST(unnest(generate_series(last_day + INTERVAL 1 DAY, last_day + INTERVAL 28 DAY,
+                                             INTERVAL 1 DAY)) AS DATE) AS day
+  FROM last
+)
+SELECT u.origin, strftime(u.day, '%Y-%m-%d') AS forecast_date, CAST(dayofweek(u.day) + 1 AS INTEGER) AS weekday,
+       coalesce(w.f, 0.0) AS departures_forecast
+FROM future u LEFT JOIN by_weekday w ON u.origin = w.origin AND dayofweek(u.day) = w.wd
+"""

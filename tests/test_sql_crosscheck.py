@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import approx, delays, fleet, ingest, network, quality, reports, traffic, updates
+from tarmac.plans import approx, delays, fleet, ingest, learning, network, quality, reports, traffic, updates
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -50,6 +50,7 @@ CASES = {
     "daily_delay_anomalies": (delays.run_daily_delay_anomalies, delays.DAILY_DELAY_ANOMALIES_SQL),
     "airline_delay_histogram": (delays.run_airline_delay_histogram, delays.AIRLINE_DELAY_HISTOGRAM_SQL),
     "approx_top_origins": (approx.run_approx_top_origins, approx.APPROX_TOP_ORIGINS_SQL),
+    "departure_forecast": (learning.run_departure_forecast, learning.DEPARTURE_FORECAST_SQL),
     "unknown_carrier_flights": (quality.run_unknown_carrier_flights, quality.UNKNOWN_CARRIER_FLIGHTS_SQL),
     "unknown_tail_flights": (quality.run_unknown_tail_flights, quality.UNKNOWN_TAIL_FLIGHTS_SQL),
     "unknown_airport_codes": (quality.run_unknown_airport_codes, quality.UNKNOWN_AIRPORT_CODES_SQL),
