@@ -282,19 +282,26 @@ def write_year_reports(spark: SparkSession, flights: DataFrame, airlines: DataFr
     if rejected:
         log.warning("average_delay_us: %d joined rows with unparsable clocks set aside in %s",
                     rejected, rejected_path)
+    return WrittenReports(paths, rejected, written_lines(spark, paths))
+
+
+def written_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(report, position, line) for every line written to the report outputs in ``paths``.
+
+    Each report is one small text file; read back in file order, its lines
+    are numbered from 1 within the report.
+    """
     lines = None
-    for name in REPORT_NAMES:
-        part = spark.read.text(paths[name]).select(
+    for name, path in paths.items():
+        part = spark.read.text(path).select(
             F.lit(name).alias("report"),
             F.monotonically_increasing_id().alias("_seq"),
             F.input_file_name().alias("_file"),
             F.col("value").alias("line"),
         )
         lines = part if lines is None else lines.unionByName(part)
-    # One file per report, read back in file order: number the lines within each report.
     w = Window.partitionBy("report").orderBy("_file", "_seq")
-    numbered = lines.withColumn("position", F.row_number().over(w).cast("int")).select("report", "position", "line")
-    return WrittenReports(paths, rejected, numbered)
+    return lines.withColumn("position", F.row_number().over(w).cast("int")).select("report", "position", "line")
 
 
 # Column masks of the three reports over the 12-column flight delivery: each
@@ -335,11 +342,7 @@ def write_year_reports_from_csv(spark: SparkSession, flights_csv: str, airlines_
     for name, (df, cols, order) in reports.items():
         paths[name] = f"{base}/{name}"
         write_text_report(df, paths[name], cols, order)
-    lines = None
-    for name in REPORT_NAMES:
-        part = spark.read.text(paths[name]).select(F.lit(name).alias("report"), F.col("value").alias("line"))
-        lines = part if lines is None else lines.unionByName(part)
-    return WrittenReports(paths, 0, lines)
+    return WrittenReports(paths, 0, written_lines(spark, paths))
 
 
 def reports_for_year(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,
