@@ -229,3 +229,13 @@ def test_delivery_quarantine_keeps_short_lines(spark, scratch):
     assert sorted((r["line_no"], r["carrier_code"]) for r in rows) == [(3, "BB"), (4, "CC")]
     bad = spark.read.parquet(os.path.join(out, "airlines_quarantine")).collect()
     assert [(r["line_no"], r["fields"], r["reason"]) for r in bad] == [(2, 2, "short_line")]
+
+
+def test_year_without_flights_writes_empty_reports(spark, csv_dir, scratch):
+    flights = _read(spark, csv_dir, "flights.csv", "1" * 11, FLIGHT_COLUMNS)
+    airlines = _read(spark, csv_dir, "airlines.csv", AIRLINE_MASK, AIRLINE_COLUMNS)
+    aircraft = _read(spark, csv_dir, "aircraft.csv", AIRCRAFT_MASK, AIRCRAFT_COLUMNS)
+    written = reports.write_year_reports(spark, flights, airlines, aircraft, "1900", os.path.join(scratch, "out"))
+    counts = {name: spark.read.text(path).count() for name, path in written.paths.items()}
+    assert counts == {"top_airports": 0, "average_delay_us": 0, "popular_aircraft_us": 2}
+    assert {r["report"] for r in written.lines.collect()} == {"popular_aircraft_us"}
