@@ -61,10 +61,12 @@ def clock_ms(c: str | Column) -> Column:
     '24:00:00' -> 86400000, '8:5:0' -> 29100000, '08:05:00.5' -> 29100000.
     '', NULL, '08:05', ' 08:05:00' and out-of-range numbers give NULL.
     """
-    parts = F.split(F.regexp_extract(col(c), CLOCK_PREFIX, 0), ":")
-    h = F.get(parts, 0).try_cast("bigint")
-    m = F.get(parts, 1).try_cast("bigint")
-    s = F.get(parts, 2).try_cast("bigint")
+    # The matched prefix is exactly "h:m:s" (or '' when the text does not match);
+    # substring_index cuts it without converting the value to a Java string.
+    prefix = F.regexp_extract(col(c), CLOCK_PREFIX, 0)
+    h = F.substring_index(prefix, ":", 1).try_cast("bigint")
+    m = F.substring_index(F.substring_index(prefix, ":", 2), ":", -1).try_cast("bigint")
+    s = F.substring_index(prefix, ":", -1).try_cast("bigint")
     return (h * 3600 + m * 60 + s) * MS_PER_SECOND
 
 
