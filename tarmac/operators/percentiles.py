@@ -25,8 +25,14 @@ def ceil_position(n, p: Fraction):
 
 def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
                       percentiles: Mapping[str, Fraction]) -> DataFrame:
-    """One row per group: n (as ``flights``), one column per named percentile, and the maximum."""
+    """One row per group: n (as ``flights``), one column per named percentile, and the maximum.
+
+    NULL values are ignored, and groups without any value are left out.  They
+    are skipped inside the sums rather than filtered up front, so that an
+    expensive ``value`` expression is not evaluated twice.
+    """
     counted = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.withColumn("_c", F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0)))
     upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*group)
     counted = counted.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(whole))
@@ -35,4 +41,5 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
         target = ceil_position(F.col("_n"), Fraction(p))
         hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
         picks.append(F.max(F.when(hit, F.col(value))).alias(name))
-    return counted.groupBy(*group).agg(F.max("_n").alias("flights"), *picks, F.max(value).alias("max_" + value))
+    out = counted.groupBy(*group).agg(F.max("_n").alias("flights"), *picks, F.max(value).alias("max_" + value))
+    return out.where(F.col("flights") > 0)

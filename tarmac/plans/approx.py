@@ -46,11 +46,13 @@ def approx_delay_quantiles(flights: DataFrame, airlines: DataFrame, year: str =
     times finer than ``eps``.  Returned values are actual delays of the group.
     """
     accuracy = int(math.ceil(10 / eps))
-    delays = airline_delays(flights, airlines, year, country, parsable_only=True)
+    delays = airline_delays(flights, airlines, year, country)
+    # NULL delays (unparsable clocks) are skipped by count() and percentile_approx().
     return delays.groupBy("name").agg(
-        F.count(F.lit(1)).alias("flights"),
+        F.count("delay_ms").alias("flights"),
         F.percentile_approx("delay_ms", [0.5, 0.9], accuracy).alias("_q"),
-    ).select("name", "flights", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"))
+    ).where(F.col("flights") > 0).select(
+        "name", "flights", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"))
 
 
 def run_approx_delay_quantiles(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,

@@ -18,7 +18,6 @@ from tarmac import DEFAULT_COUNTRY, DEFAULT_YEAR
 from tarmac.functions import (
     arrival_delay_ms,
     clock_ms,
-    clocks_parse,
     completed,
     departure_delay_ms,
     flight_day,
@@ -137,16 +136,16 @@ MONTHLY_AIRLINE_DELAY_SQL = _delay_sql(
 def on_time_rate_by_airline(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
                             country: str = DEFAULT_COUNTRY, threshold_ms: int = 900_000) -> DataFrame:
     """Share of completed flights per airline name arriving at most ``threshold_ms`` late."""
-    parses = clocks_parse("actual_arrival", "scheduled_arrival")
-    rows = flights.where(year_matches(year) & completed() & parses).select(
+    rows = flights.where(year_matches(year) & completed()).select(
         "carrier_code", arrival_delay_ms().alias("arr")
     )
     dims = airlines.where(F.col("country") == country).select("carrier_code", "name")
     joined = join_dimension(rows, dims, "carrier_code")
+    # Unparsable arrival clocks give a NULL difference, which count() skips.
     return joined.groupBy("name").agg(
-        F.count(F.lit(1)).alias("flights"),
+        F.count("arr").alias("flights"),
         F.count(F.when(F.col("arr") <= threshold_ms, F.lit(1))).alias("on_time"),
-    ).withColumn("on_time_share", F.col("on_time") / F.col("flights"))
+    ).where(F.col("flights") > 0).withColumn("on_time_share", F.col("on_time") / F.col("flights"))
 
 
 def run_on_time_rate_by_airline(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,
@@ -168,7 +167,7 @@ WHERE arr IS NOT NULL GROUP BY name
 def delay_percentiles_by_airline(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
                                  country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Exact median, 90th percentile (value at position ceil(p*n)) and maximum delay per airline name."""
-    delays = airline_delays(flights, airlines, year, country, parsable_only=True)
+    delays = airline_delays(flights, airlines, year, country)
     out = exact_percentiles(delays, ["name"], "delay_ms", {"p50_ms": Fraction(1, 2), "p90_ms": Fraction(9, 10)})
     return out.select("name", "flights", "p50_ms", "p90_ms", F.col("max_delay_ms").alias("max_ms"))
 
@@ -234,7 +233,7 @@ DELAY_BY_STATE_SQL = _delay_sql(
 
 def delay_by_engine_type(flights: DataFrame, aircraft: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     """Mean total delay per (engine type, manufacturer) of the aircraft flown in ``year``."""
-    rows = flights.where(year_matches(year) & completed() & clocks_parse(*CLOCKS)).select(
+    rows = flights.where(year_matches(year) & completed()).select(
         "tail_number", total_delay_ms().alias("delay_ms")
     )
     joined = join_dimension(rows, aircraft.select("tail_number", "engine_type", "manufacturer"), "tail_number")
@@ -254,7 +253,7 @@ DELAY_BY_ENGINE_TYPE_SQL = _delay_sql(
 
 def delay_by_aircraft_age(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Mean total delay per five-year band of aircraft age (flight year minus registry year)."""
-    rows = flights.where(completed() & clocks_parse(*CLOCKS) & year_token().rlike(r"^\d{4}$")).select(
+    rows = flights.where(completed() & year_token().rlike(r"^\d{4}$")).select(
         "tail_number", year_token().alias("fy"), total_delay_ms().alias("delay_ms")
     )
     registry = aircraft.where(F.col("year").rlike(r"^\d{4}$")).select("tail_number", F.col("year").alias("ay"))
@@ -279,17 +278,20 @@ DELAY_BY_AIRCRAFT_AGE_SQL = _delay_sql(
 def midnight_crossings(flights: DataFrame) -> DataFrame:
     """Per carrier: flights whose schedule, or actual times, cross midnight (arrival clock < departure clock)."""
     sd, sa, ad, aa = (clock_ms(c) for c in CLOCKS)
-    rows = flights.where(clocks_parse(*CLOCKS)).select(
+    # Each clock is parsed once; a row counts only when all four parse.
+    rows = flights.select(
         "carrier_code",
+        (sd.isNotNull() & sa.isNotNull() & ad.isNotNull() & aa.isNotNull()).alias("ok"),
         (sa < sd).alias("sched"),
         (aa < ad).alias("act"),
     )
+    ok = F.col("ok")
     return rows.groupBy("carrier_code").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count(F.when(F.col("sched"), 1)).alias("scheduled_crossings"),
-        F.count(F.when(F.col("act"), 1)).alias("actual_crossings"),
-        F.count(F.when(F.col("sched") | F.col("act"), 1)).alias("either"),
-    )
+        F.count(F.when(ok, 1)).alias("flights"),
+        F.count(F.when(ok & F.col("sched"), 1)).alias("scheduled_crossings"),
+        F.count(F.when(ok & F.col("act"), 1)).alias("actual_crossings"),
+        F.count(F.when(ok & (F.col("sched") | F.col("act")), 1)).alias("either"),
+    ).where(F.col("flights") > 0)
 
 
 def run_midnight_crossings(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,8 +313,9 @@ GROUP BY carrier_code
 # --------------------------------------------------------------------------- time series
 
 def _dated_delays(flights: DataFrame, key: str) -> DataFrame:
-    """Counted rows of the daily series: ISO date, completed, all clocks parse."""
-    return flights.where(is_iso_date() & completed() & clocks_parse(*CLOCKS)).select(
+    """Rows of the daily series: ISO date and completed; delay_ms is NULL where a clock does not
+    parse, and the daily aggregates skip those rows."""
+    return flights.where(is_iso_date() & completed()).select(
         key, "flight_date", total_delay_ms().alias("delay_ms")
     )
 
@@ -326,7 +329,8 @@ def rolling_airport_delay(flights: DataFrame) -> DataFrame:
     daily = (
         _dated_delays(flights, "origin")
         .groupBy("origin", "flight_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("delay_ms").alias("s"))
+        .agg(F.count("delay_ms").alias("n"), F.sum("delay_ms").alias("s"))
+        .where(F.col("n") > 0)
         .withColumn("_day", F.unix_date(flight_day()))
     )
     w = Window.partitionBy("origin").orderBy("_day").rangeBetween(-6, 0)
@@ -364,7 +368,8 @@ def daily_delay_anomalies(flights: DataFrame) -> DataFrame:
     daily = (
         _dated_delays(flights, "carrier_code")
         .groupBy("carrier_code", "flight_date")
-        .agg(F.count(F.lit(1)).alias("flights"), F.avg(F.col("delay_ms").cast("double")).alias("day_mean_ms"))
+        .agg(F.count("delay_ms").alias("flights"), F.avg(F.col("delay_ms").cast("double")).alias("day_mean_ms"))
+        .where(F.col("flights") > 0)
     )
     w = Window.partitionBy("carrier_code")
     scored = daily.withColumn("_mu", F.avg("day_mean_ms").over(w)).withColumn(
