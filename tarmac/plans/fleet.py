@@ -39,6 +39,9 @@ def aircraft_days(flights: DataFrame) -> DataFrame:
         "flight_id", "tail_number", "flight_date", *[ms[c].alias(f"{c}_ms") for c in CLOCKS]
     ).withColumn("_hour", F.call_function("div", F.col("scheduled_departure_ms"), F.lit(3_600_000)))
     day = ["tail_number", "flight_date"]
+    # One exchange by (tail, day, hour) feeds both levels (Spark reuses it), and the
+    # row-level window below needs no further shuffle.
+    rows = rows.repartition(*day, "_hour")
     carried = ["flight_id", "actual_arrival_ms", "scheduled_arrival_ms"]
     last_in_hour = rows.groupBy(*day, "_hour").agg(
         F.max(F.struct("scheduled_departure_ms", *carried)).alias("_last"))
