@@ -102,7 +102,7 @@ def flight_version_history(flights: DataFrame, updates: DataFrame, bucket_second
     steps = known.dropDuplicates(["update_id"]).select(
         "flight_id", "update_id", F.col("updated_at").alias("valid_from"), *FIELDS,
         F.call_function("div", F.unix_seconds("updated_at"), F.lit(bucket_seconds)).alias("bucket"),
-    )
+    ).repartition("flight_id", "bucket")  # one exchange shared by both levels and the row window
 
     def newest(c: str):
         return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("valid_from").alias("t"),
