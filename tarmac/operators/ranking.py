@@ -31,6 +31,16 @@ def tied_top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Co
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
 
 
+def small_total_order(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Totally order a result known to be small (bounded by a dimension such as airlines).
+
+    One sorted partition gives the order without the sampling job that a
+    range-partitioned ``orderBy`` runs first; use ``orderBy`` for results
+    that grow with the data.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def ordered_list(rank: str | Column, value: str | Column) -> Column:
     """Aggregate expression: the values of a group as an array sorted by rank.
 

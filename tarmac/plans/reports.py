@@ -32,7 +32,7 @@ from tarmac.functions import (
     year_matches,
 )
 from tarmac.operators.joins import join_dimension
-from tarmac.operators.ranking import ordered_list, top_n_per_group
+from tarmac.operators.ranking import ordered_list, small_total_order, top_n_per_group
 from tarmac.plans import sqltext as q
 from tarmac.sources.sinks import write_text_report
 from tarmac.sources.tables import read_table
@@ -133,7 +133,8 @@ def average_delay_us(flights: DataFrame, airlines: DataFrame, year: str = DEFAUL
     if strict:
         delays = delays.withColumn("delay_ms", F.coalesce(
             F.col("delay_ms"), F.raise_error(F.lit("unparsable clock in a joined flight row")).cast("bigint")))
-    return average_delay(delays, ["name"]).select("name", "avg_delay_ms").orderBy("name")
+    # One row per airline name: small enough for a single sorted partition.
+    return small_total_order(average_delay(delays, ["name"]).select("name", "avg_delay_ms"), "name")
 
 
 def unparsable_delay_rows(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
@@ -202,7 +203,7 @@ def popular_aircraft_us(flights: DataFrame, airlines: DataFrame, aircraft: DataF
                         country: str = DEFAULT_COUNTRY, n: int = 5) -> DataFrame:
     """For each airline of ``country``, its ``n`` most-flown aircraft types over all years."""
     counts = aircraft_type_counts(flights, airlines, aircraft, country)
-    return popular_aircraft(counts, n).orderBy("name")
+    return small_total_order(popular_aircraft(counts, n), "name")
 
 
 def run_popular_aircraft_us(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY,
