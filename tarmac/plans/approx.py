@@ -33,6 +33,27 @@ def approx_distinct_tails_by_airport(flights: DataFrame, lg_k: int = HLL_LG_K) -
     )
 
 
+def daily_tail_sketches(flights: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per (origin, flight_date): rows with a tail number and an HLL sketch of the tails.
+
+    Dashboards can store these small sketches once per day and merge any
+    range of days later (``merge_tail_sketches``) without rescanning flights.
+    """
+    return (
+        flights.where(present("tail_number"))
+        .groupBy("origin", "flight_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("tail_number", lg_k).alias("sketch"))
+    )
+
+
+def merge_tail_sketches(sketches: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Merge stored sketches per ``by`` (default origin): rows and the distinct-tail estimate."""
+    by = by or ["origin"]
+    return sketches.groupBy(*by).agg(
+        F.sum("rows").alias("rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("tails_est")
+    )
+
+
 def run_approx_distinct_tails_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_tails_by_airport(read_table(spark, folder, "flights"))
 

@@ -85,3 +85,11 @@ def test_sample_is_binomial_per_carrier_and_reproducible(spark, data_root):
         flights.groupBy(*flights.columns).count().withColumnRenamed("count", "have"), a.columns
     ).where(F.col("count") > F.col("have"))
     assert over.count() == 0
+
+
+def test_merged_daily_sketches_equal_the_direct_estimate(spark, data_root):
+    flights = spark.read.parquet(f"{_folder(data_root)}/flights.parquet")
+    direct = {r["origin"]: (r["rows"], r["tails_est"]) for r in approx.approx_distinct_tails_by_airport(flights).collect()}
+    merged = {r["origin"]: (r["rows"], r["tails_est"])
+              for r in approx.merge_tail_sketches(approx.daily_tail_sketches(flights)).collect()}
+    assert merged == direct
