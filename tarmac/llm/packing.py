@@ -6,9 +6,10 @@ problem over configurations (lists of lengths that share one sequence):
 
 * Every length has a price, its share of a sequence times a factor that falls
   exponentially as its documents get covered (multiplicative weights).
-* A knapsack over the prices finds the dearest configuration, which is used for
-  half of the documents that it could still cover, in whole copies.
-* What no full configuration covers is packed best fit, longest first.
+* A knapsack over the prices finds the dearest configuration, which is used, in
+  whole copies, until one of its lengths is covered.
+* A quarter of every length, and what no full configuration covers, is packed
+  best fit, longest first, so that short documents remain to fill the gaps.
 
 The plan has a few thousand rows whatever the number of documents.  Spark then
 numbers the documents of every length and looks up each one's place.
@@ -31,7 +32,8 @@ from tarmac.session import shared_folder
 from tarmac.sources.tables import read_table
 
 END_OF_TEXT = 1
-_LOTS = 128  # lengths priced together
+_LOTS = 40  # lengths priced together
+_COVERED = 0.75  # share of every length that full configurations may take; the rest fills gaps
 _SHARES = 64  # numbering splits the documents of one length into so many windows
 
 Run = tuple[int, int]  # so many documents of one length
@@ -92,6 +94,8 @@ def plan_sequences(histogram: dict[int, int], limit: int, seed: int = 3) -> list
     left = {length: count for length, count in histogram.items() if count}
     if limit in left:
         plan.append((left.pop(limit), [(limit, 1)]))
+    rest = {length: count - int(_COVERED * count) for length, count in left.items()}
+    left = {length: count - rest[length] for length, count in left.items() if count > rest[length]}
     found = True
     while found and left:
         found = False
@@ -108,13 +112,13 @@ def plan_sequences(histogram: dict[int, int], limit: int, seed: int = 3) -> list
                 picked[part[i][0]] = picked.get(part[i][0], 0) + part[i][1]
             copies = min((left[length] // n for length, n in picked.items()), default=0)
             if copies and sum(length * n for length, n in picked.items()) == limit:
-                copies, found = (copies + 1) // 2, True
+                found = True
                 plan.append((copies, sorted(picked.items(), reverse=True)))
                 for length, n in picked.items():
                     left[length] -= copies * n
                     if not left[length]:
                         del left[length]
-    return plan + _best_fit(left, limit)
+    return plan + _best_fit({length: count + left.get(length, 0) for length, count in rest.items()}, limit)
 
 
 def _places(plan: list[tuple[int, list[Run]]]) -> np.ndarray:
