@@ -172,6 +172,7 @@ def _tile_links(percent: int):
 def _stray_links(sets: DataFrame, pairs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links that the comparison with each bucket's smallest document has left open, as (a, b)."""
     group = components(pairs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("group"))
+    group = group.union(group.select("group", "group").distinct())
     found = components(links, "a", "b").select(F.col("node").alias("id"), "component")
     members = group.join(found, "id", "left").select("id", "group", F.coalesce("component", "id").alias("component"))
     per_component = members.groupBy("group", "component").agg(F.count("*").alias("n"))
