@@ -37,8 +37,20 @@ _END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, and what stands befor
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
+def shrink(x: np.ndarray) -> bytes:
+    """Compress numbers with their bytes sorted by place, since most are small or close to their neighbours."""
+    return len(x).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T), codec="zstd", asbytes=True)
+
+
+def restore(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of a ``shrink`` result."""
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    places = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(size, n).T).view(kind).reshape(n)
+
+
 def _binary(x: np.ndarray) -> pa.Array:
-    return pa.array([x.tobytes()], pa.binary())
+    return pa.array([shrink(x)], pa.binary())
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +74,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _questions(names: bytes, words: bytes, ends: bytes):
     """A block's distinct keys in order and how often each occurs; each token's word, and its key as word, pair and context."""
-    names, words, ends = np.frombuffer(names, np.uint64), np.frombuffer(words, np.uint32).astype(np.int64), np.frombuffer(ends, np.int64)
+    names, words, ends = restore(names, np.uint64), restore(words, np.uint32).astype(np.int64), restore(ends, np.int64)
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[np.concatenate(([0], ends[:-1]))] = np.searchsorted(names, _END)
@@ -87,7 +99,7 @@ def _ask(ranges: int):
                 spans = [(a, b) for a, b in zip(cut[:-1], cut[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([row["block"]] * ranges), pa.array([row["role"]] * ranges, pa.int32()),
-                     *(pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (keys, times.astype(np.uint32), single))],
+                     *(pa.array([shrink(x[a:b]) for a, b in spans], pa.binary()) for x in (keys, times.astype(np.uint32), single))],
                     ["range", "block", "role", "keys", "times", "single"])
     return run
 
@@ -95,9 +107,9 @@ def _ask(ranges: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Total counts of one range's keys for every block that asked, and the range's share of all tokens and words."""
     roles = table.column("role").to_numpy()
-    keys, times, single = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                           for c, kind in (("keys", np.uint64), ("times", np.uint32), ("single", bool)))
-    sizes = pc.binary_length(table.column("keys")).to_numpy() // 8
+    parts = {c: [restore(x.as_py(), kind) for x in table.column(c)] for c, kind in (("keys", np.uint64), ("times", np.uint32), ("single", bool))}
+    sizes = np.array([len(x) for x in parts["keys"]])
+    keys, times, single = (np.concatenate(x) for x in parts.values())
     role = np.repeat(roles, sizes)
     names, which = np.unique(keys, return_inverse=True)
     kept = np.bincount(which, times * (role == COUNTED), len(names)).astype(np.int64)
@@ -106,8 +118,8 @@ def _answer(table: pa.Table) -> pa.Table:
     is_word[which[single]] = True
     cut = np.concatenate(([0], np.cumsum(sizes)))
     spans = list(zip(cut[:-1], cut[1:], strict=True))
-    totals = [total[which[a:b]].tobytes() for a, b in spans]
-    kepts = [kept[which[a:b]].tobytes() if r == DELETED else None for (a, b), r in zip(spans, roles, strict=True)]
+    totals = [shrink(total[which[a:b]]) for a, b in spans]
+    kepts = [shrink(kept[which[a:b]]) if r == DELETED else None for (a, b), r in zip(spans, roles, strict=True)]
     of = lambda *x: pa.array([*([0] * len(spans)), *map(int, x)], pa.int64())
     return pa.table({
         "block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
@@ -122,7 +134,7 @@ def _estimates(block: pa.Table, answers: pa.Table, column: str, tokens: int, dis
     row = block.to_pylist()[0]
     *_, word, pair, context = _questions(row["names"], row["words"], row["ends"])
     order = np.argsort(answers.column("range").to_numpy())
-    counts = np.frombuffer(b"".join(answers.column(column).take(pa.array(order)).to_pylist()), np.int64)
+    counts = np.concatenate([restore(x.as_py(), np.int64) for x in answers.column(column).take(pa.array(order))])
     seen = counts[context]
     return row, counts[word], seen, np.stack((counts[pair] / np.maximum(seen, 1), counts[word] / max(tokens, 1), np.full(len(word), 1 / (distinct + 1))))
 
@@ -165,7 +177,7 @@ def mixture_weights(cells: np.ndarray, n: np.ndarray, rounds: int = 200) -> np.n
 def _score(weights: np.ndarray, tokens: int, distinct: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         row, count, seen, p = _estimates(block, answers, "total", tokens, distinct)
-        ids, ends = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64)
+        ids, ends = restore(row["ids"], np.int64), restore(row["ends"], np.int64)
         first = np.concatenate(([0], ends[:-1]))
         add = lambda x: np.add.reduceat(x, first)  # every text has a token, its end
         return pa.table({
