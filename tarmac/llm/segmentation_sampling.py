@@ -37,7 +37,7 @@ SPACE = "▁"  # stands for a space in the pieces of a vocabulary
 _SIGN = "\ud800"  # stands for that sign itself where a text holds it; no text can hold this one
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
 _BELOW_ONE = 1 - 2.0**-28  # keeps a sum with a node's number below the next one
-_KNOWN_SPANS = 250_000  # beyond it, a worker's lattices start anew; they are only a cache
+_KNOWN_SPANS = 150_000  # beyond it, a worker's lattices start anew; they are only a cache
 
 
 @dataclass
@@ -104,7 +104,7 @@ class Lattices:
 
     def clear(self) -> None:
         self.names, self.roots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.mark, self.chance = np.zeros(0), np.zeros(0)
+        self.mark, self.chance = np.zeros(0), np.zeros(0, np.float32)
         self.target, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.first = np.zeros(2, np.int64)  # each node's first edge, then the number of edges
 
@@ -154,7 +154,7 @@ class Lattices:
         base = len(self.first) - 1
         self.first = np.concatenate((self.first[:-1], len(self.mark) + first, [len(self.mark) + len(start)]))
         self.mark = np.concatenate((self.mark, base + start + within))
-        self.chance = np.concatenate((self.chance, np.clip(chance, 1e-300, 1)))
+        self.chance = np.concatenate((self.chance, np.clip(chance, 1e-37, 1).astype(np.float32)))
         self.target = np.concatenate((self.target, np.where(last, 0, base + end).astype(np.int32)))
         self.piece = np.concatenate((self.piece, piece))
         names, roots = np.concatenate((self.names, names)), np.concatenate((self.roots, base + ends - sizes))
@@ -242,7 +242,7 @@ def _groups(lattices: Lattices, path: _Path, step: int, barred: tuple[int, ...])
     """
     size = 64
     while True:
-        chance = lattices.chance[path.edges[step : step + size]]
+        chance = lattices.chance[path.edges[step : step + size]].astype(np.float64)
         ahead = np.cumprod(chance)
         if ahead[-1] < 1e-25 or len(chance) < size:
             break
@@ -309,7 +309,7 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, k: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _LATTICES.setdefault(token, Lattices(vocabulary)) if token not in _LATTICES else _LATTICES[token]
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 roots, rows = _spans(part.column("text"), lattices)
                 keys = scramble(np.asarray(part.column("key")).view(np.uint64))
                 place = np.arange(len(roots)) - np.repeat(rows[:-1], np.diff(rows))
@@ -317,7 +317,7 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, k: int =
                 order, walks = np.argsort(roots, kind="stable"), []
                 for r in range(k):
                     edges, begins = lattices.walk(roots, order, scramble(seeds + np.uint64(r)))
-                    walks.append((edges, begins, np.concatenate(([0.0], np.cumsum(np.log(lattices.chance[edges]))))))
+                    walks.append((edges, begins, np.concatenate(([0.0], np.cumsum(np.log(lattices.chance[edges]), dtype=np.float64)))))
                 row, sample, ids, logs, inclusion = [], [], [], [], []
                 for i, (a, b) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
                     paths = [_Path(e[g[a] : g[b]], g[a : b + 1] - g[a], x[g[a] : g[b] + 1]) for e, g, x in walks]
@@ -345,9 +345,10 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        flat, sizes = lists.flatten().to_pylist(), np.asarray(lists.fill_null([]).value_lengths())
+        flat, sizes = np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0))
         ends = np.concatenate(([0], np.cumsum(sizes))).tolist()
-        return pa.array([b"".join([pieces[i] for i in flat[a:b]])[1:].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+        spelled = (b"".join([pieces[i] for i in flat[a:b].tolist()])[1:] for a, b in zip(ends[:-1], ends[1:], strict=True))
+        return pa.array((x.decode("utf-8", "replace") for x in spelled), pa.string())
     return text(ids)
 
 
