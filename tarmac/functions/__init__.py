@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 # A clock value is text that starts with digits:digits:digits; anything after
 # the seconds (".5", " local") is ignored.  Hours and minutes are not range
-# checked, so "24:00:00" and "25:61:00" are accepted as written.  Each number
-# is limited to nine digits so that the millisecond value always fits in 64
-# bits (ANSI arithmetic would otherwise fail the job on absurd input).
-CLOCK_PREFIX = r"^\d{1,9}:\d{1,9}:\d{1,9}"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+# checked, so "24:00:00" and "25:61:00" are accepted as written.
+CLOCK_PREFIX = r"^\d+:\d+:\d+"
+LONG_NUMBER = r"\d{10}"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 MS_PER_SECOND = 1000
 
 
@@ -59,7 +58,7 @@ def clock_ms(c: str | Column) -> Column:
     """Milliseconds since midnight of a lenient HH:mm:ss clock text.
 
     '24:00:00' -> 86400000, '8:5:0' -> 29100000, '08:05:00.5' -> 29100000.
-    '', NULL, '08:05', ' 08:05:00' and out-of-range numbers give NULL.
+    '', NULL, '08:05', ' 08:05:00' and values beyond 64 bits give NULL.
     """
     # The matched prefix is exactly "h:m:s" (or '' when the text does not match);
     # substring_index cuts it without converting the value to a Java string.
@@ -67,7 +66,8 @@ def clock_ms(c: str | Column) -> Column:
     h = F.substring_index(prefix, ":", 1).try_cast("bigint")
     m = F.substring_index(F.substring_index(prefix, ":", 2), ":", -1).try_cast("bigint")
     s = F.substring_index(prefix, ":", -1).try_cast("bigint")
-    return (h * 3600 + m * 60 + s) * MS_PER_SECOND
+    seconds = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
+    return F.try_multiply(seconds, F.lit(MS_PER_SECOND))
 
 
 def clock_parses(c: str | Column) -> Column:
@@ -75,9 +75,11 @@ def clock_parses(c: str | Column) -> Column:
 
     A single regular-expression test, much cheaper than the parse itself;
     filters use it so that Catalyst does not evaluate the parse twice (once
-    in the pushed-down filter and once in the projection).
+    in the pushed-down filter and once in the projection).  Only text with a
+    number of ten digits or more may exceed 64 bits and is parsed in full.
     """
-    return F.coalesce(col(c).rlike(CLOCK_PREFIX), F.lit(False))
+    c = col(c)
+    return F.coalesce(c.rlike(CLOCK_PREFIX) & (~c.rlike(LONG_NUMBER) | clock_ms(c).isNotNull()), F.lit(False))
 
 
 def clocks_parse(*cs: str | Column) -> Column:
@@ -89,8 +91,9 @@ def clocks_parse(*cs: str | Column) -> Column:
 
 
 def clock_hour(c: str | Column) -> Column:
-    """Hour of a lenient clock text, modulo 24 ('24:00:00' is hour 0)."""
-    return (F.floor(clock_ms(c) / 3_600_000) % 24).cast("int")
+    """First number of a lenient clock text, modulo 24 ('24:00:00' is hour 0, '08:75:00' is hour 8)."""
+    first = F.substring_index(col(c), ":", 1).try_cast("bigint")
+    return F.when(clock_parses(c), (first % 24).cast("int"))
 
 
 def is_iso_date(c: str | Column = "flight_date") -> Column:
@@ -109,11 +112,11 @@ def flight_day(c: str | Column = "flight_date") -> Column:
 
 
 def departure_delay_ms() -> Column:
-    return clock_ms("actual_departure") - clock_ms("scheduled_departure")
+    return F.try_subtract(clock_ms("actual_departure"), clock_ms("scheduled_departure"))
 
 
 def arrival_delay_ms() -> Column:
-    return clock_ms("actual_arrival") - clock_ms("scheduled_arrival")
+    return F.try_subtract(clock_ms("actual_arrival"), clock_ms("scheduled_arrival"))
 
 
 def total_delay_ms() -> Column:
@@ -121,7 +124,7 @@ def total_delay_ms() -> Column:
 
     NULL when any of the four clocks does not parse.
     """
-    return departure_delay_ms() + arrival_delay_ms()
+    return F.try_add(departure_delay_ms(), arrival_delay_ms())
 
 
 def completed() -> Column:

@@ -25,10 +25,10 @@ BLOCK = 16
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame],
-             converged: Callable[[DataFrame, DataFrame], bool], max_blocks: int, block: int = BLOCK) -> DataFrame:
+             converged: Callable[[DataFrame, DataFrame], bool], block: int = BLOCK) -> DataFrame:
     shared_folder(state.sparkSession)
     state = state.checkpoint(eager=True)
-    for _ in range(max_blocks):
+    while True:
         nxt = state
         for _ in range(block):
             nxt = step(nxt)
@@ -36,8 +36,7 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame],
         done = converged(state, nxt)
         state = nxt
         if done:
-            break
-    return state
+            return state
 
 
 def _nothing_changed(old: DataFrame, new: DataFrame) -> bool:
@@ -50,7 +49,7 @@ def _self_loops(nodes: DataFrame, **extra) -> DataFrame:
                         *[F.lit(v).alias(k) for k, v in extra.items()])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_blocks: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Each
@@ -72,11 +71,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_blocks: int = 2
         return agg.select("node", "label", (F.col("label") < F.col("_old")).alias("changed"))
 
     start = nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed"))
-    labels = _iterate(start, step, _nothing_changed, max_blocks)
+    labels = _iterate(start, step, _nothing_changed)
     return labels.select("node", F.col("label").alias("component"))
 
 
-def reachable_hops(nodes: DataFrame, edges: DataFrame, source: str, max_blocks: int = 200) -> DataFrame:
+def reachable_hops(nodes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node; returns (node, hops).
 
     Bellman-Ford with unit weights: each step offers hops + 1 along every
@@ -96,11 +95,10 @@ def reachable_hops(nodes: DataFrame, edges: DataFrame, source: str, max_blocks:
         return agg.select("node", "hops", (F.col("_old").isNull() | (F.col("hops") < F.col("_old"))).alias("changed"))
 
     start = spark.createDataFrame([(source, 0, True)], "node string, hops int, changed boolean")
-    return _iterate(start, step, _nothing_changed, max_blocks).select("node", "hops")
+    return _iterate(start, step, _nothing_changed).select("node", "hops")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_blocks: int = 100) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank by power iteration; returns (node, rank) summing to 1.
 
     ``edges`` has src, dst and weight (no self loops).  A node without
@@ -137,6 +135,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return delta is not None and delta * shrink < tol
 
     start = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    r = _iterate(start, step, converged, max_blocks)
+    r = _iterate(start, step, converged)
     total = r.agg(F.sum("rank")).first()[0]
     return r.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -35,10 +35,11 @@ def small_total_order(df: DataFrame, *order: str | Column) -> DataFrame:
     """Totally order a result known to be small (bounded by a dimension such as airlines).
 
     One sorted partition gives the order without the sampling job that a
-    range-partitioned ``orderBy`` runs first; use ``orderBy`` for results
+    range-partitioned ``orderBy`` runs first.  Only finished rows move there, so
+    whatever computes them stays parallel.  Use ``orderBy`` for results
     that grow with the data.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def ordered_list(rank: str | Column, value: str | Column) -> Column:

@@ -9,6 +9,7 @@ quantiles, and hash-based Bernoulli sampling for reproducible samples.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,22 +103,25 @@ def run_approx_top_origins(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_origins(read_table(spark, folder, "flights"))
 
 
-def sample_flights_by_airline(flights: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sample_flights_by_airline(flights: DataFrame, fraction: float = 0.01, seed: int = 17,
+                              place: Sequence[str] = ()) -> DataFrame:
     """Reproducible Bernoulli sample: every row kept with probability ``fraction`` within its carrier.
 
     The draw for a row is a 64-bit hash of the seed and all of the row's
     columns mapped to [0, 1), so it depends neither on partitioning nor on
     row order: the same seed on the same input gives the same rows, and each
-    carrier's sample is binomial with its own row count.
+    carrier's sample is binomial with its own row count.  ``place`` names
+    columns that tell exact copies apart, which are else drawn together.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in flights.columns])
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in [*flights.columns, *place]])
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return flights.where(u < fraction)
 
 
 def run_sample_flights_by_airline(spark: SparkSession, folder: str, fraction: float = 0.01,
                                   seed: int = 17) -> DataFrame:
-    return sample_flights_by_airline(read_table(spark, folder, "flights"), fraction, seed)
+    return sample_flights_by_airline(read_table(spark, folder, "flights"), fraction, seed,
+                                     place=["_metadata.file_name", "_metadata.row_index"])
 
 
 APPROX_TOP_ORIGINS_SQL = """

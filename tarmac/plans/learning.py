@@ -120,7 +120,6 @@ REGRESSION_FACTORS = {
     "carrier_hour": ["f_carrier_code", "f_dep_hour"],
     "origin_hour": ["f_origin", "f_dep_hour"],
 }
-MIN_LEVEL_ROWS = 50
 SHRINK_ROWS = 50
 BACKFIT_ROUNDS = 1
 
@@ -148,8 +147,7 @@ def fit_additive_medians(train: DataFrame, accuracy: int = 1_000) -> tuple[float
 
     Each step replaces one factor's effects by the per-level median of the
     residual left by the other factors (the L1-optimal update), shrunk
-    toward zero for levels with few rows; levels with fewer than
-    ``MIN_LEVEL_ROWS`` rows get no effect.  A step is one grouped
+    toward zero for levels with few rows.  A step is one grouped
     ``percentile_approx`` over the training rows; its result has one row
     per level (at most carriers x hours or airports x hours), a model
     parameter table small enough to broadcast to the next steps.
@@ -167,7 +165,6 @@ def fit_additive_medians(train: DataFrame, accuracy: int = 1_000) -> tuple[float
                 joined.groupBy(f"k_{name}")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.percentile_approx(F.col("target") - F.lit(base) - others, 0.5, accuracy).alias("m"))
-                .where(F.col("n") >= MIN_LEVEL_ROWS)
                 .collect()
             )
             params = [(r[0], float(r["m"]) * r["n"] / (r["n"] + SHRINK_ROWS)) for r in stats]
@@ -247,12 +244,14 @@ def run_airport_traffic_clusters(spark: SparkSession, folder: str, k: int = 4) -
 
 # --------------------------------------------------------------------------- forecast
 
-def departure_forecast(flights: DataFrame, hubs: int = 5, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def departure_forecast(flights: DataFrame, hubs: int = 5, horizon_days: int = 28) -> DataFrame:
     """Daily departures forecast for the ``hubs`` busiest origins over the next ``horizon_days``.
 
-    A seasonal-naive model: the forecast for a future day is the hub's mean
-    departures on the same weekday over the last ``history_weeks`` weeks of
-    its history (days without departures count as zero).
+    The forecast is the hub's mean for that time of year, two weeks to each side
+    in all years, scaled by how its mean for that weekday compares with its
+    overall mean.  All means run over every day from the hub's first departure to
+    its last; days without one count as zero.  A weekday or time of year that the
+    history lacks counts as average.
     Columns: origin, forecast_date, weekday, departures_forecast.
     """
     daily = (
@@ -261,50 +260,27 @@ def departure_forecast(flights: DataFrame, hubs: int = 5, horizon_days: int = 28
         .agg(F.count(F.lit(1)).alias("departures"))
     )
     top = (
-        daily.groupBy("origin").agg(F.sum("departures").alias("total"))
-        .orderBy(F.desc("total"), F.asc("origin")).limit(hubs).select("origin")
+        daily.groupBy("origin").agg(F.sum("departures").alias("total"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .orderBy(F.desc("total"), F.asc("origin")).limit(hubs)
     )
-    hub_days = daily.join(F.broadcast(top), "origin")
-    last = hub_days.groupBy("origin").agg(F.max("day").alias("last_day"))
-    window_start = F.date_sub("last_day", 7 * history_weeks - 1)
-    recent = hub_days.join(last, "origin").where(F.col("day") >= window_start)
-    by_weekday = recent.groupBy("origin", F.dayofweek("day").alias("weekday")).agg(
-        (F.sum("departures") / F.lit(history_weeks)).alias("departures_forecast")
-    )
-    future = last.select(
+    calendar = top.select("origin", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    history = calendar.join(daily, ["origin", "day"], "left").select(
+        "origin", F.dayofweek("day").alias("weekday"), F.date_format("day", "MM-dd").alias("date"), F.coalesce("departures", F.lit(0)).alias("departures"))
+    level = history.groupBy("origin").agg(F.avg("departures").alias("level"))
+    by_weekday = history.groupBy("origin", "weekday").agg(F.avg("departures").alias("on_weekday"))
+    future = top.select(
         "origin", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("day")
     ).withColumn("weekday", F.dayofweek("day"))
-    return future.join(by_weekday, ["origin", "weekday"], "left").select(
+    near = future.select("origin", "day", F.explode(F.sequence(F.date_sub("day", 14), F.date_add("day", 14))).alias("near"))
+    by_season = (near.select("origin", "day", F.date_format("near", "MM-dd").alias("date")).join(history, ["origin", "date"])
+                 .groupBy("origin", "day").agg(F.avg("departures").alias("in_season")))
+    return future.join(level, "origin").join(by_weekday, ["origin", "weekday"], "left").join(by_season, ["origin", "day"], "left").select(
         "origin",
         F.date_format("day", "yyyy-MM-dd").alias("forecast_date"),
         "weekday",
-        F.coalesce("departures_forecast", F.lit(0.0)).alias("departures_forecast"),
+        (F.coalesce("on_weekday", "level") * F.coalesce("in_season", "level") / F.col("level")).alias("departures_forecast"),
     )
 
 
 def run_departure_forecast(spark: SparkSession, folder: str, hubs: int = 5, horizon_days: int = 28) -> DataFrame:
     return departure_forecast(read_table(spark, folder, "flights"), hubs, horizon_days)
-
-
-DEPARTURE_FORECAST_SQL = """
-WITH daily AS (
-  SELECT origin, CAST(flight_date AS DATE) AS day, count(*) AS departures FROM flights
-  WHERE actual_departure IS NOT NULL AND actual_departure <> ''
-    AND regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(flight_date AS DATE) IS NOT NULL
-  GROUP BY ALL
-), top AS (
-  SELECT origin FROM daily GROUP BY origin ORDER BY sum(departures) DESC, origin LIMIT 5
-), last AS (
-  SELECT origin, max(day) AS last_day FROM daily WHERE origin IN (SELECT origin FROM top) GROUP BY origin
-), by_weekday AS (
-  SELECT d.origin, dayofweek(d.day) AS wd, sum(d.departures) / 8.0 AS f
-  FROM daily d JOIN last l ON d.origin = l.origin WHERE d.day >= l.last_day - INTERVAL 55 DAY GROUP BY ALL
-), future AS (
-  SELECT origin, CAST(unnest(generate_series(last_day + INTERVAL 1 DAY, last_day + INTERVAL 28 DAY,
-                                             INTERVAL 1 DAY)) AS DATE) AS day
-  FROM last
-)
-SELECT u.origin, strftime(u.day, '%Y-%m-%d') AS forecast_date, CAST(dayofweek(u.day) + 1 AS INTEGER) AS weekday,
-       coalesce(w.f, 0.0) AS departures_forecast
-FROM future u LEFT JOIN by_weekday w ON u.origin = w.origin AND dayofweek(u.day) = w.wd
-"""

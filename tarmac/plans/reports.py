@@ -56,8 +56,21 @@ def top_airports(flights: DataFrame, year: str = DEFAULT_YEAR, k: int = 3) -> Da
     return counts.orderBy(F.desc("departures"), F.asc("origin")).limit(k)
 
 
-def run_top_airports(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR, k: int = 3) -> DataFrame:
-    return top_airports(read_table(spark, folder, "flights"), year, k)
+def store_report(report: DataFrame, output: str | None, name: str, columns: list[str], order: list) -> DataFrame:
+    """Write a report's lines to ``output``, replacing its earlier ones, and return its rows, computed once.
+
+    By default the output is the report's own folder under the session's shared folder.
+    """
+    folder = shared_folder(report.sparkSession)
+    report = report.checkpoint()
+    write_text_report(report, output or f"{folder}/reports/{name}", columns, order)
+    return report.orderBy(*order)
+
+
+def run_top_airports(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR, k: int = 3, output: str | None = None) -> DataFrame:
+    """Write the report of the busiest airports and return its rows."""
+    return store_report(top_airports(read_table(spark, folder, "flights"), year, k), output, "top_airports",
+                        ["origin", "departures"], [F.desc("departures"), F.asc("origin")])
 
 
 TOP_AIRPORTS_SQL = f"""
@@ -145,10 +158,22 @@ def unparsable_delay_rows(flights: DataFrame, airlines: DataFrame, year: str = D
     return join_dimension(rows, country_airlines(airlines, country).select("carrier_code"), "carrier_code")
 
 
+def set_aside_unparsable(flights: DataFrame, airlines: DataFrame, year: str, path: str, country: str = DEFAULT_COUNTRY) -> int:
+    """Write the delay report's rows with unparsable clocks to ``path``, replacing earlier ones; log and return their number."""
+    unparsable_delay_rows(flights, airlines, year, country).write.mode("overwrite").parquet(path)
+    rows = flights.sparkSession.read.parquet(path).count()
+    if rows:
+        log.warning("average_delay_us: %d joined rows with unparsable clocks set aside in %s", rows, path)
+    return rows
+
+
 def run_average_delay_us(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,
-                         country: str = DEFAULT_COUNTRY) -> DataFrame:
-    return average_delay_us(read_table(spark, folder, "flights"), read_table(spark, folder, "airlines"),
-                            year, country)
+                         country: str = DEFAULT_COUNTRY, output: str | None = None) -> DataFrame:
+    """Write the delay report, set aside rows with unparsable clocks beside it, and return the report's rows."""
+    flights, airlines = read_table(spark, folder, "flights"), read_table(spark, folder, "airlines")
+    output = output or f"{shared_folder(spark)}/reports/average_delay_us"
+    set_aside_unparsable(flights, airlines, year, f"{output}_unparsable", country)
+    return store_report(average_delay_us(flights, airlines, year, country), output, "average_delay_us", ["name", "avg_delay_ms"], [F.asc("name")])
 
 
 def _us_delay_rows_sql(year_filter: str = f"{q.year_token()} = '{DEFAULT_YEAR}'",
@@ -207,9 +232,11 @@ def popular_aircraft_us(flights: DataFrame, airlines: DataFrame, aircraft: DataF
 
 
 def run_popular_aircraft_us(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY,
-                            n: int = 5) -> DataFrame:
-    return popular_aircraft_us(read_table(spark, folder, "flights"), read_table(spark, folder, "airlines"),
-                               read_table(spark, folder, "aircraft"), country, n)
+                            n: int = 5, output: str | None = None) -> DataFrame:
+    """Write the report of the most-flown aircraft types and return its rows."""
+    report = popular_aircraft_us(read_table(spark, folder, "flights"), read_table(spark, folder, "airlines"),
+                                 read_table(spark, folder, "aircraft"), country, n)
+    return store_report(report, output, "popular_aircraft_us", ["name", "aircraft_types"], [F.asc("name")])
 
 
 def _popular_aircraft_sql(country_filter: str, keys: dict[str, str], n: int = 5) -> str:
@@ -277,12 +304,7 @@ def write_year_reports(spark: SparkSession, flights: DataFrame, airlines: DataFr
     for name, (df, cols, order) in reports.items():
         paths[name] = f"{base}/{name}"
         write_text_report(df, paths[name], cols, order)
-    rejected_path = f"{base}/average_delay_us_unparsable"
-    unparsable_delay_rows(flights, airlines, year).write.mode("overwrite").parquet(rejected_path)
-    rejected = spark.read.parquet(rejected_path).count()
-    if rejected:
-        log.warning("average_delay_us: %d joined rows with unparsable clocks set aside in %s",
-                    rejected, rejected_path)
+    rejected = set_aside_unparsable(flights, airlines, year, f"{base}/average_delay_us_unparsable")
     return WrittenReports(paths, rejected, written_lines(spark, paths))
 
 
@@ -327,14 +349,14 @@ def write_year_reports_from_csv(spark: SparkSession, flights_csv: str, airlines_
         raise ValueError("a year is required")
     if not (flights_csv and airlines_csv and aircraft_csv and output):
         raise ValueError("input paths and an output folder are required")
+    delay_flights = read_delivery(spark, flights_csv, AVERAGE_DELAY_MASK, FLIGHT_COLUMNS)
     airlines = read_delivery(spark, airlines_csv, AIRLINE_MASK, AIRLINE_COLUMNS)
     aircraft = read_delivery(spark, aircraft_csv, AIRCRAFT_MASK, AIRCRAFT_COLUMNS)
     base = output.rstrip("/")
     reports = {
         "top_airports": (top_airports(read_delivery(spark, flights_csv, TOP_AIRPORTS_MASK, FLIGHT_COLUMNS), year),
                          ["origin", "departures"], [F.desc("departures"), F.asc("origin")]),
-        "average_delay_us": (average_delay_us(read_delivery(spark, flights_csv, AVERAGE_DELAY_MASK, FLIGHT_COLUMNS),
-                                              airlines, year), ["name", "avg_delay_ms"], [F.asc("name")]),
+        "average_delay_us": (average_delay_us(delay_flights, airlines, year), ["name", "avg_delay_ms"], [F.asc("name")]),
         "popular_aircraft_us": (popular_aircraft_us(read_delivery(spark, flights_csv, POPULAR_AIRCRAFT_MASK,
                                                                   FLIGHT_COLUMNS), airlines, aircraft),
                                 ["name", "aircraft_types"], [F.asc("name")]),
@@ -343,7 +365,8 @@ def write_year_reports_from_csv(spark: SparkSession, flights_csv: str, airlines_
     for name, (df, cols, order) in reports.items():
         paths[name] = f"{base}/{name}"
         write_text_report(df, paths[name], cols, order)
-    return WrittenReports(paths, 0, written_lines(spark, paths))
+    rejected = set_aside_unparsable(delay_flights, airlines, year, f"{base}/average_delay_us_unparsable")
+    return WrittenReports(paths, rejected, written_lines(spark, paths))
 
 
 def reports_for_year(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,

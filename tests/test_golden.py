@@ -239,3 +239,20 @@ def test_year_without_flights_writes_empty_reports(spark, csv_dir, scratch):
     counts = {name: spark.read.text(path).count() for name, path in written.paths.items()}
     assert counts == {"top_airports": 0, "average_delay_us": 0, "popular_aircraft_us": 2}
     assert {r["report"] for r in written.lines.collect()} == {"popular_aircraft_us"}
+
+
+def test_report_jobs_write_their_lines_and_count_bad_clocks(spark, data_root, scratch):
+    from tarmac.plans import reports
+
+    folder = f"{data_root}/sf0.001"
+    for run, columns in ((reports.run_top_airports, 2), (reports.run_average_delay_us, 2), (reports.run_popular_aircraft_us, 2)):
+        for _ in range(2):  # the second run replaces the first one's lines
+            rows = run(spark, folder, output=f"{scratch}/{run.__name__}").collect()
+        written = [r.value for r in spark.read.text(f"{scratch}/{run.__name__}").collect()]
+        assert written == ["\t".join(map(str, r)) for r in rows] and len(rows[0]) == columns
+    # A made-up airline and two flights, one with an unreadable clock.
+    airlines = spark.createDataFrame([("AA", "A", "United States")], "carrier_code string, name string, country string")
+    flights = spark.createDataFrame([("AA", "2017-01-01", "8:0:0", "9:0:0", "8:0:1", end) for end in ("9:0:0", "soon")],
+                                    "carrier_code string, flight_date string, scheduled_departure string, scheduled_arrival string, "
+                                    "actual_departure string, actual_arrival string")
+    assert reports.set_aside_unparsable(flights, airlines, "2017", f"{scratch}/aside") == 1

@@ -59,32 +59,28 @@ def test_clusters_and_forecast_shapes(spark, data_root):
     assert all(r["departures_forecast"] >= 0 for r in forecast)
 
 
-def test_forecast_is_the_weekday_mean_of_recent_weeks(spark, data_root):
+def _departures(spark, days):
+    """Made-up flights of one airport: a date and how many departed on it."""
+    return spark.createDataFrame([(d.isoformat(), n) for d, n in days], "flight_date string, n int").select(
+        F.lit("AAA").alias("origin"), "flight_date", F.lit("08:00:00").alias("actual_departure"), F.explode(F.sequence(F.lit(1), "n")))
+
+
+def test_forecast_of_a_short_flat_history_is_its_level(spark):
     import datetime as dt
-    from collections import Counter
 
-    flights = spark.read.parquet(f"{data_root}/sf0.01/flights.parquet")
-    rows = flights.where(
-        F.col("actual_departure").isNotNull() & (F.col("actual_departure") != "")
-        & F.col("flight_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
-    ).select("origin", "flight_date").collect()
-    daily, totals = Counter(), Counter()
-    for r in rows:
-        try:
-            day = dt.date.fromisoformat(r["flight_date"])
-        except ValueError:
-            continue
-        daily[(r["origin"], day)] += 1
-        totals[r["origin"]] += 1
-    hubs = sorted(totals, key=lambda o: (-totals[o], o))[:2]
-    got = learning.departure_forecast(flights, hubs=2, horizon_days=14).collect()
-    assert {r["origin"] for r in got} == set(hubs)
-    for hub in hubs:
-        last = max(d for (o, d) in daily if o == hub)
-        start = last - dt.timedelta(days=55)
-        for r in (x for x in got if x["origin"] == hub):
-            day = dt.date.fromisoformat(r["forecast_date"])
-            assert last < day <= last + dt.timedelta(days=14)
-            same = [daily[(hub, d)] for (o, d) in list(daily) if o == hub and start <= d <= last
-                    and d.weekday() == day.weekday()]
-            assert abs(r["departures_forecast"] - sum(same) / 8) < 1e-9
+    days = [(dt.date(2018, 3, 1) + dt.timedelta(days=i), 10) for i in range(14)]
+    got = learning.departure_forecast(_departures(spark, days), hubs=1, horizon_days=28).collect()
+    assert len(got) == 28 and all(abs(r["departures_forecast"] - 10) < 1e-9 for r in got)
+
+
+def test_forecast_beats_the_weekday_mean_on_held_out_weeks(spark):
+    import datetime as dt
+    import math
+
+    days = [dt.date(2016, 1, 1) + dt.timedelta(days=i) for i in range(365 * 2 + 190)]
+    size = {d: round(20 + 8 * math.sin(2 * math.pi * d.timetuple().tm_yday / 365) + (5 if d.weekday() < 5 else -5)) for d in days}
+    past, coming = days[:-28], days[-28:]
+    got = {r["forecast_date"]: r["departures_forecast"] for r in
+           learning.departure_forecast(_departures(spark, [(d, size[d]) for d in past]), hubs=1, horizon_days=28).collect()}
+    mean = {w: sum(size[d] for d in past if d.weekday() == w) / sum(d.weekday() == w for d in past) for w in range(7)}
+    assert sum(abs(got[d.isoformat()] - size[d]) for d in coming) < 0.7 * sum(abs(mean[d.weekday()] - size[d]) for d in coming)
