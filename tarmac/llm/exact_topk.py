@@ -38,7 +38,7 @@ def _pack(scale: float):
 def _blocks(vectors: DataFrame, size: int, scale: float) -> DataFrame:
     parts = 1 + vectors.count() // size
     return (vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
-            .applyInArrow(_pack(scale), "ids binary, size int, columns binary").checkpoint())
+            .applyInArrow(_pack(scale), "ids binary, size int, columns binary").checkpoint().coalesce(parts))
 
 
 def best_of_block(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
