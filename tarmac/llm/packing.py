@@ -118,7 +118,9 @@ def plan_sequences(histogram: dict[int, int], limit: int, seed: int = 3) -> list
                     left[length] -= copies * n
                     if not left[length]:
                         del left[length]
-    return plan + _best_fit({length: count + left.get(length, 0) for length, count in rest.items()}, limit)
+    plan += _best_fit({length: count + left.get(length, 0) for length, count in rest.items()}, limit)
+    plain = _best_fit(dict(histogram), limit)  # long documents that leave no room for others need no more than this
+    return min(plan, plain, key=lambda groups: sum(copies for copies, _ in groups))
 
 
 def _places(plan: list[tuple[int, list[Run]]]) -> np.ndarray:

@@ -180,10 +180,14 @@ class Lattices:
             out[begins[which] + k] = edge
         return out, begins
 
+    def others(self, edge: int, barred: tuple[int, ...]) -> list[int]:
+        """The edges from where ``edge`` begins, but for itself and the barred ones."""
+        node = int(np.searchsorted(self.first, edge, side="right")) - 1
+        return [e for e in range(self.first[node], self.first[node + 1]) if e != edge and e not in barred]
+
     def turn(self, edge: int, barred: tuple[int, ...], noise: Iterator[float]) -> list[int]:
         """Another edge than the barred ones from where ``edge`` begins, and a random path from there to the span's end."""
-        node = int(np.searchsorted(self.first, edge, side="right")) - 1
-        open_, path = [e for e in range(self.first[node], self.first[node + 1]) if e not in barred], []
+        open_, path = self.others(edge, barred), []
         while open_:
             sums = np.cumsum(self.chance[open_])
             path.append(open_[min(int(np.searchsorted(sums, next(noise) * sums[-1])), len(open_) - 1)])
@@ -248,7 +252,7 @@ def _groups(lattices: Lattices, path: _Path, step: int, barred: tuple[int, ...])
             break
         size *= 4
     left = 1 - chance
-    left[0] -= sum(float(lattices.chance[e]) for e in barred)
+    left[0] = lattices.chance[lattices.others(int(path.edges[step]), barred)].sum(dtype=np.float64)  # no rounding may be left over
     left[1:] *= ahead[:-1]
     return np.where(left > 1e-12 * np.concatenate(([1.0], ahead[:-1])), left, 0)
 
