@@ -284,3 +284,40 @@ def departure_forecast(flights: DataFrame, hubs: int = 5, horizon_days: int = 28
 
 def run_departure_forecast(spark: SparkSession, folder: str, hubs: int = 5, horizon_days: int = 28) -> DataFrame:
     return departure_forecast(read_table(spark, folder, "flights"), hubs, horizon_days)
+
+
+DEPARTURE_FORECAST_SQL = """
+WITH daily AS (
+  SELECT origin, CAST(flight_date AS DATE) AS day, count(*) AS departures FROM flights
+  WHERE actual_departure IS NOT NULL AND actual_departure <> ''
+    AND regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(flight_date AS DATE) IS NOT NULL
+  GROUP BY ALL
+), top AS (
+  SELECT origin, min(day) AS first_day, max(day) AS last_day FROM daily
+  GROUP BY origin ORDER BY sum(departures) DESC, origin LIMIT 5
+), calendar AS (
+  SELECT origin, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM top
+), history AS (
+  SELECT c.origin, c.day, coalesce(d.departures, 0) AS departures
+  FROM calendar c LEFT JOIN daily d ON c.origin = d.origin AND c.day = d.day
+), future AS (
+  SELECT origin, CAST(unnest(generate_series(last_day + INTERVAL 1 DAY, last_day + INTERVAL 28 DAY,
+                                             INTERVAL 1 DAY)) AS DATE) AS day
+  FROM top
+), near AS (
+  SELECT origin, day, CAST(unnest(generate_series(day - INTERVAL 14 DAY, day + INTERVAL 14 DAY, INTERVAL 1 DAY)) AS DATE) AS near_day
+  FROM future
+), season AS (
+  SELECT n.origin, n.day, avg(h.departures) AS f FROM near n
+  JOIN history h ON n.origin = h.origin AND strftime(n.near_day, '%m-%d') = strftime(h.day, '%m-%d') GROUP BY ALL
+), by_weekday AS (
+  SELECT origin, dayofweek(day) AS wd, avg(departures) AS f FROM history GROUP BY ALL
+), level AS (
+  SELECT origin, avg(departures) AS f FROM history GROUP BY origin
+)
+SELECT u.origin, strftime(u.day, '%Y-%m-%d') AS forecast_date, CAST(dayofweek(u.day) + 1 AS INTEGER) AS weekday,
+       coalesce(w.f, l.f) * coalesce(s.f, l.f) / l.f AS departures_forecast
+FROM future u JOIN level l ON u.origin = l.origin
+LEFT JOIN by_weekday w ON u.origin = w.origin AND dayofweek(u.day) = w.wd
+LEFT JOIN season s ON u.origin = s.origin AND u.day = s.day
+"""
