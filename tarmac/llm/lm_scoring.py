@@ -49,6 +49,16 @@ def restore(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(places.reshape(size, n).T).view(kind).reshape(n)
 
 
+def shrink_sorted(x: np.ndarray) -> bytes:
+    """Compress rising numbers by their distances."""
+    return shrink(np.diff(x, prepend=x.dtype.type(0)))
+
+
+def restore_sorted(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of a ``shrink_sorted`` result."""
+    return np.cumsum(restore(data, kind), dtype=kind)
+
+
 def _binary(x: np.ndarray) -> pa.Array:
     return pa.array([shrink(x)], pa.binary())
 
@@ -68,13 +78,13 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), pa.array([role], pa.int32()), pa.array([len(index)]),
-                     _binary(np.asarray(some.column("id"))), _binary(ends), _binary(names), _binary(index.astype(np.uint32))],
+                     _binary(np.asarray(some.column("id"))), _binary(ends), pa.array([shrink_sorted(names)], pa.binary()), _binary(index.astype(np.uint32))],
                     ["block", "role", "tokens", "ids", "ends", "names", "words"])
 
 
 def _questions(names: bytes, words: bytes, ends: bytes):
     """A block's distinct keys in order and how often each occurs; each token's word, and its key as word, pair and context."""
-    names, words, ends = restore(names, np.uint64), restore(words, np.uint32).astype(np.int64), restore(ends, np.int64)
+    names, words, ends = restore_sorted(names, np.uint64), restore(words, np.uint32).astype(np.int64), restore(ends, np.int64)
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[np.concatenate(([0], ends[:-1]))] = np.searchsorted(names, _END)
@@ -99,7 +109,8 @@ def _ask(ranges: int):
                 spans = [(a, b) for a, b in zip(cut[:-1], cut[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([row["block"]] * ranges), pa.array([row["role"]] * ranges, pa.int32()),
-                     *(pa.array([shrink(x[a:b]) for a, b in spans], pa.binary()) for x in (keys, times.astype(np.uint32), single))],
+                     pa.array([shrink_sorted(keys[a:b]) for a, b in spans], pa.binary()),
+                     *(pa.array([shrink(x[a:b]) for a, b in spans], pa.binary()) for x in (times.astype(np.uint32), single))],
                     ["range", "block", "role", "keys", "times", "single"])
     return run
 
@@ -107,7 +118,8 @@ def _ask(ranges: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Total counts of one range's keys for every block that asked, and the range's share of all tokens and words."""
     roles = table.column("role").to_numpy()
-    parts = {c: [restore(x.as_py(), kind) for x in table.column(c)] for c, kind in (("keys", np.uint64), ("times", np.uint32), ("single", bool))}
+    parts = {"keys": [restore_sorted(x.as_py(), np.uint64) for x in table.column("keys")]}
+    parts |= {c: [restore(x.as_py(), kind) for x in table.column(c)] for c, kind in (("times", np.uint32), ("single", bool))}
     sizes = np.array([len(x) for x in parts["keys"]])
     keys, times, single = (np.concatenate(x) for x in parts.values())
     role = np.repeat(roles, sizes)
