@@ -34,7 +34,7 @@ from tarmac.llm.words import hash_spans, scramble, slices, text_bytes
 from tarmac.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in the pieces of a vocabulary
-_SIGN = "\ud800"  # stands for that sign itself where a text holds it; no text can hold this one
+_SIGN = 0xD800  # stands for that sign itself where a text holds it; no text can hold this one
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
 _BELOW_ONE = 1 - 2.0**-28  # keeps a sum with a node's number below the next one
 _KNOWN_SPANS = 250_000  # beyond it, a worker's lattices start anew; they are only a cache
@@ -100,6 +100,7 @@ class Lattices:
         moves = sorted((states[t[:-1]] << 21 | ord(t[-1]), n) for t, n in states.items() if t)
         self.moves, self.next = np.array(moves, np.int64).reshape(-1, 2).T.copy()
         self.ends = np.array(ends, np.int32)
+        self.byte_ids = np.array(vocabulary.bytes, np.int32)
         self.clear()
 
     def clear(self) -> None:
@@ -125,16 +126,14 @@ class Lattices:
             more = at + size < stop[at]
             at, state = at[more], state[more]
         at = np.flatnonzero(~single)
-        sign = np.where(code[at] == ord(_SIGN), ord(SPACE), code[at])
-        length = 1 + (sign > 0x7F) + (sign > 0x7FF) + (sign > 0xFFFF)
-        found.append((at, at + 1, length * self.log_rare, (-1 - sign).astype(np.int32)))
+        sign = np.where(code[at] == _SIGN, ord(SPACE), code[at])
+        found.append((at, at + 1, _utf8_size(sign) * self.log_rare, (-1 - sign).astype(np.int32)))
         start, end, weight, piece = (np.concatenate(c) for c in zip(*found, strict=True))
         order = np.argsort(start, kind="stable")
         return start[order], end[order], weight[order], piece[order]
 
-    def learn(self, names: np.ndarray, spans: list[str]) -> None:
-        sizes = np.fromiter(map(len, spans), np.int64, len(spans))
-        code = np.frombuffer("".join(spans).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    def learn(self, names: np.ndarray, code: np.ndarray, sizes: np.ndarray) -> None:
+        """Add the lattices of spans, given as their characters one after another and the number of each."""
         ends = np.cumsum(sizes)
         stop = np.repeat(ends, sizes)
         start, end, weight, piece = self._edges(code, stop)
@@ -198,9 +197,35 @@ class Lattices:
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids of a path."""
         ids = self.piece[edges]
-        if not len(ids) or ids.min() >= 0:
+        spelled = ids < 0
+        if not spelled.any():
             return ids
-        return np.array([i for p in ids.tolist() for i in ((p,) if p >= 0 else (self.vocabulary.bytes[b] for b in chr(-1 - p).encode()))], np.int32)
+        code = (-1 - ids[spelled]).astype("<u4")
+        sizes = np.ones(len(ids), np.int64)
+        sizes[spelled] = _utf8_size(code)
+        ids, spelled = np.repeat(ids, sizes), np.repeat(spelled, sizes)
+        ids[spelled] = self.byte_ids[np.frombuffer(code.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids
+
+
+def _utf8_size(code: np.ndarray) -> np.ndarray:
+    """How many bytes spell each character."""
+    return 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+
+
+def _characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of these spans one after another, and how many each span has; broken ones become U+FFFD."""
+    sizes = ends - starts
+    stops = np.cumsum(sizes)
+    taken = data[np.repeat(starts - stops + sizes, sizes) + np.arange(sizes.sum())]
+    try:
+        text = taken.tobytes().decode()
+        lengths = np.add.reduceat(taken & 0xC0 != 0x80, stops - sizes, dtype=np.int64)
+    except UnicodeDecodeError:
+        raw = taken.tobytes()
+        parts = [raw[a:b].decode("utf-8", "replace") for a, b in zip((stops - sizes).tolist(), stops.tolist(), strict=True)]
+        text, lengths = "".join(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64), lengths
 
 
 def _spans(texts: pa.Array, lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
@@ -218,15 +243,17 @@ def _spans(texts: pa.Array, lattices: Lattices) -> tuple[np.ndarray, np.ndarray]
     names, example, which = np.unique(hashes, return_index=True, return_inverse=True)
     if len(lattices.names) > _KNOWN_SPANS:
         lattices.clear()
-    new = ~np.isin(names, lattices.names)
+    new = np.ones(len(names), bool)
+    if len(lattices.names):
+        new = lattices.names[np.minimum(np.searchsorted(lattices.names, names), len(lattices.names) - 1)] != names
     if new.any():
-        raw, spans = data.tobytes(), []
-        for i in example[new].tolist():
-            span = raw[starts[i] : ends[i]].decode("utf-8", "replace")
-            # The sign itself, where a text holds it, is not a space: it is spelled in bytes.
-            span = span.replace(SPACE, _SIGN)
-            spans.append((SPACE if first[i] else "") + span.replace(" ", SPACE))
-        lattices.learn(names[new], spans)
+        at = example[new]
+        code, sizes = _characters(data, starts[at], ends[at])
+        # The sign itself, where a text holds it, is not a space: it is spelled in bytes.
+        code = np.where(code == ord(SPACE), _SIGN, np.where(code == 0x20, ord(SPACE), code))
+        # A text begins with a space of its own.
+        code = np.insert(code, (np.cumsum(sizes) - sizes)[first[at]], ord(SPACE))
+        lattices.learn(names[new], code, sizes + first[at])
     return lattices.roots[np.searchsorted(lattices.names, names)][which], np.searchsorted(starts, rows)
 
 
