@@ -18,7 +18,9 @@ All noise comes from the row's key, so a repeated run gives the same result.
 
 from __future__ import annotations
 
+import base64
 import heapq
+import json
 import math
 import os
 from collections.abc import Iterator
@@ -371,16 +373,16 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, k: int =
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of a segmentation; unknown and control pieces have none."""
-    pieces = [p.replace(SPACE, " ").encode() if isinstance(p, str) else p or b"" for p in vocabulary.pieces]
+    """The text of a segmentation, without the space that every text begins with.
 
-    @F.arrow_udf("string")
-    def text(lists: pa.Array) -> pa.Array:
-        flat, sizes = np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0))
-        ends = np.concatenate(([0], np.cumsum(sizes))).tolist()
-        spelled = (b"".join([pieces[i] for i in flat[a:b].tolist()])[1:] for a, b in zip(ends[:-1], ends[1:], strict=True))
-        return pa.array((x.decode("utf-8", "replace") for x in spelled), pa.string())
-    return text(ids)
+    Unknown and control pieces have no text, and broken characters become U+FFFD.
+    The pieces are a constant of the query, so Spark joins them without Python.
+    """
+    pieces = [p.replace(SPACE, " ").encode() if isinstance(p, str) else p or b"" for p in vocabulary.pieces]
+    listed = json.dumps([base64.b64encode(p).decode() for p in pieces])
+    constant = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    joined = F.make_valid_utf8(F.array_join(F.transform(ids, lambda i: F.get(constant, i)), ""))
+    return F.substr(joined, F.lit(2))
 
 
 def run_segmentation_sampling(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
