@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.dedup import latest_flights
+from tarmac.operators.dedup import VERSION_ORDER, latest_flights
 from tarmac.operators.updates import FIELDS, apply_winners, update_winners
 from tarmac.plans import sqltext as q
 from tarmac.session import shared_folder
@@ -81,7 +81,23 @@ FROM latest l LEFT JOIN dep USING (flight_id) LEFT JOIN arr USING (flight_id)
 """
 
 
+def _originals(flights: DataFrame) -> DataFrame:
+    """The newest report of each flight, with no more columns than its history needs."""
+    return latest_flights(flights.select("flight_id", *VERSION_ORDER))
+
+
+def _changes(flights: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each update of a known flight once."""
+    known, _ = known_updates(updates.select("flight_id", "update_id", "updated_at", *FIELDS), flights)
+    return known.dropDuplicates(["update_id"])
+
+
 def flight_version_history(flights: DataFrame, updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Every version of each flight's actual times and tail after a whole feed (see ``number_versions``)."""
+    return number_versions(_originals(flights), _changes(flights, updates), bucket_seconds)
+
+
+def number_versions(current: DataFrame, changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every version of each flight's actual times and tail, with validity intervals.
 
     Version 0 is the current flights row (valid_from NULL); version i applies
@@ -97,9 +113,7 @@ def flight_version_history(flights: DataFrame, updates: DataFrame, bucket_second
     the values carried into it; the row-level window then runs per
     (flight, bucket).
     """
-    current = latest_flights(flights)
-    known, _ = known_updates(updates, flights)
-    steps = known.dropDuplicates(["update_id"]).select(
+    steps = changes.select(
         "flight_id", "update_id", F.col("updated_at").alias("valid_from"), *FIELDS,
         F.call_function("div", F.unix_seconds("updated_at"), F.lit(bucket_seconds)).alias("bucket"),
     ).repartition("flight_id", "bucket")  # one exchange shared by both levels and the row window
@@ -143,13 +157,13 @@ def flight_version_history(flights: DataFrame, updates: DataFrame, bucket_second
 
 
 def run_flight_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the version history as a table (see ``append_history``) and return it.
+    """Add the tables' reports and updates to a stored history (see ``append_history``) and return all versions.
 
     ``output`` defaults to a new folder under ``spark.checkpoint.dir``.
     """
     path = output or f"{shared_folder(spark)}/history/{uuid.uuid4().hex}"
-    append_history(spark, flight_version_history(*_tables(spark, folder)), path)
-    return spark.read.parquet(path).drop("state")
+    append_history(spark, *_tables(spark, folder), path)
+    return read_history(spark, path)
 
 
 FLIGHT_VERSION_HISTORY_SQL = f"""
@@ -172,25 +186,38 @@ WINDOW w AS (PARTITION BY flight_id ORDER BY src, valid_from, update_id)
 """
 
 
-def append_history(spark: SparkSession, history: DataFrame, path: str) -> None:
-    """Add versions to a stored history table without rewriting closed ones.
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
 
-    A stored version with a valid_to is closed and never touched again; only
-    the open (last) version of each flight changes when newer versions
-    arrive.  So the table is partitioned by ``state``: new closed versions
-    are appended to ``state=closed`` (skipping any already stored), and the
-    small ``state=open`` partition is replaced.
+def append_history(spark: SparkSession, flights: DataFrame, updates: DataFrame, path: str) -> None:
+    """Add new flight reports and updates to the history stored at ``path``; no stored row is ever rewritten.
+
+    An update's place among the versions can change when an older one arrives
+    late, so version numbers and ends of validity are not stored: ``reports``
+    holds what was reported of each flight, ``changes`` one row per update, and
+    ``read_history`` numbers them.  Rows already stored are skipped, so a load
+    that failed halfway or is sent again adds nothing twice.
     """
-    marked = history.withColumn("state", F.when(F.col("valid_to").isNotNull(), "closed").otherwise("open"))
-    try:
-        stored_closed = spark.read.parquet(path).where(F.col("state") == "closed")
-    except AnalysisException:
-        stored_closed = None
-    new_closed = marked.where(F.col("state") == "closed")
-    if stored_closed is not None:
-        new_closed = new_closed.join(stored_closed.select("flight_id", "version"), ["flight_id", "version"], "left_anti")
-    new_closed.write.mode("append").partitionBy("state").parquet(path)
-    marked.where(F.col("state") == "open").drop("state").write.mode("overwrite").parquet(f"{path.rstrip('/')}/state=open")
+    reports, changes = _originals(flights), _changes(flights, updates)
+    stored = _stored(spark, f"{path}/reports")
+    if stored is not None:
+        reports = reports.subtract(stored)
+    reports.write.mode("append").parquet(f"{path}/reports")
+    stored = _stored(spark, f"{path}/changes")
+    if stored is not None:
+        changes = changes.join(stored.select("update_id"), "update_id", "left_anti").select(*stored.columns)
+    changes.write.mode("append").parquet(f"{path}/changes")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All versions of all flights in a stored history."""
+    return number_versions(latest_flights(spark.read.parquet(f"{path}/reports")), spark.read.parquet(f"{path}/changes"))
 
 
 # --------------------------------------------------------------------------- feed reports

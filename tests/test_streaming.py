@@ -154,24 +154,26 @@ def test_batch_load_skips_redelivered_files(spark, sample, scratch):
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
 
 
-def test_history_appends_without_rewriting_closed_versions(spark, sample, scratch):
+def test_stored_history_takes_late_updates_without_rewriting_rows(spark, sample, scratch):
     from pyspark.sql import functions as F
 
-    from tarmac.plans.updates import append_history, flight_version_history
+    from tarmac.plans.updates import append_history, flight_version_history, read_history
 
     flights = spark.read.parquet(f"{sample}/flights.parquet")
     feed = spark.read.parquet(f"{sample}/flight_updates.parquet")
-    cut = feed.agg(F.expr("percentile_approx(unix_seconds(updated_at), 0.5)")).first()[0]
     path = os.path.join(scratch, "history")
-    append_history(spark, flight_version_history(flights, feed.where(F.unix_seconds("updated_at") <= cut)), path)
-    closed_before = {tuple(r) for r in spark.read.parquet(path).where("state = 'closed'").collect()}
-    append_history(spark, flight_version_history(flights, feed), path)
-    stored = spark.read.parquet(path)
-    want = flight_version_history(flights, feed)
-    assert_same_rows(stored.drop("state").select(*want.columns).collect(), want.collect())
-    # Versions closed by the first load are still there, unchanged.
-    closed_after = {tuple(r) for r in stored.where("state = 'closed'").collect()}
-    assert closed_before <= closed_after
+    # Every third update comes in a second load, so many fall between two stored ones; the third load repeats all.
+    loads = [feed.where(F.col("update_id") % 3 != 0), feed.where(F.col("update_id") % 3 == 0), feed]
+    before: set[tuple] = set()
+    seen = feed.limit(0)
+    for load in loads:
+        append_history(spark, flights, load, path)
+        seen = seen.unionByName(load)
+        want = flight_version_history(flights, seen)
+        assert_same_rows(read_history(spark, path).select(*want.columns).collect(), want.collect())
+        stored = [tuple(r) for r in spark.read.parquet(f"{path}/changes").collect()]
+        assert len(stored) == len(set(stored)) and before <= set(stored)
+        before = set(stored)
 
 
 def test_update_windows_drop_updates_behind_the_watermark(spark, sample, scratch):
