@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac import DEFAULT_COUNTRY, DEFAULT_YEAR
 from tarmac.functions import present
 from tarmac.plans.reports import airline_delays
+from tarmac.session import shared_folder
 from tarmac.sources.tables import read_table
 
 # log2 of the HLL sketch size: 2^14 buckets give a relative standard error of
@@ -95,6 +96,8 @@ def approx_top_origins(flights: DataFrame, min_share: float = 0.01) -> DataFrame
         .groupBy("origin")
         .agg(F.count(F.lit(1)).alias("departures_est"))
     )
+    shared_folder(flights.sparkSession)
+    counts = counts.checkpoint()  # one row per origin, read twice
     total = counts.agg(F.sum("departures_est")).first()[0] or 0
     return counts.where(F.col("departures_est") >= F.lit(total * min_share))
 

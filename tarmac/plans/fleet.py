@@ -33,7 +33,7 @@ def aircraft_days(flights: DataFrame) -> DataFrame:
     runs per bucket, falling back to the carried flight for a bucket's
     first row.
     """
-    current = latest_flights(flights)
+    current = latest_flights(flights.select("flight_id", "flight_date", "loaded_at", "tail_number", *CLOCKS))
     ms = {c: clock_ms(c) for c in CLOCKS}
     rows = current.where(present("tail_number") & is_iso_date() & clocks_parse(*CLOCKS)).select(
         "flight_id", "tail_number", "flight_date", *[ms[c].alias(f"{c}_ms") for c in CLOCKS]

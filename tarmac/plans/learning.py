@@ -76,14 +76,15 @@ def late_arrival_rows(flights: DataFrame) -> DataFrame:
 
 def late_arrival_pipeline() -> Pipeline:
     """One-hot schedule features plus distance into a regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"f_{c}" for c in CATEGORICAL], outputCols=[f"i_{c}" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORICAL], outputCols=[f"v_{c}" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"v_{c}" for c in CATEGORICAL] + ["f_distance", "f_no_distance"],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
                             standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def delay_classifier(flights: DataFrame, model_path: str) -> DataFrame:

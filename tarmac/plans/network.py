@@ -12,29 +12,33 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import present
 from tarmac.operators.graph import connected_components, pagerank, reachable_hops
+from tarmac.session import shared_folder
 from tarmac.sources.tables import read_table
 
 
-def route_edges(flights: DataFrame) -> DataFrame:
+def count_routes(flights: DataFrame) -> DataFrame:
+    """Flights rows per (origin, destination), saved so that a graph job reads the flights once."""
+    shared_folder(flights.sparkSession)
+    return flights.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+
+
+def route_edges(routes: DataFrame) -> DataFrame:
     """Directed routes (src, dst, weight = flights rows) between non-empty codes."""
-    return (
-        flights.where(present("origin") & present("destination"))
-        .groupBy(F.col("origin").alias("src"), F.col("destination").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    return routes.where(present("origin") & present("destination")).select(
+        F.col("origin").alias("src"), F.col("destination").alias("dst"), "weight")
 
 
-def route_nodes(flights: DataFrame) -> DataFrame:
+def route_nodes(routes: DataFrame) -> DataFrame:
     """Every non-empty origin or destination code, once (an airport whose only flight
     has a blank other end is still a node)."""
-    codes = flights.select(F.explode(F.array("origin", "destination")).alias("node"))
+    codes = routes.select(F.explode(F.array("origin", "destination")).alias("node"))
     return codes.where(present("node")).distinct()
 
 
 def airport_pagerank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airports on routes weighted by flights (self-loops ignored); ranks sum to 1."""
-    edges = route_edges(flights)
-    nodes = route_nodes(flights)
+    routes = count_routes(flights)
+    edges, nodes = route_edges(routes), route_nodes(routes)
     ranks = pagerank(nodes, edges.where(F.col("src") != F.col("dst")), damping)
     return ranks.select(F.col("node").alias("airport"), "rank")
 
@@ -45,8 +49,8 @@ def run_airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_components(flights: DataFrame) -> DataFrame:
     """Per airport: its connected group (smallest member code) and the group's size, ignoring direction."""
-    edges = route_edges(flights)
-    labels = connected_components(route_nodes(flights), edges)
+    routes = count_routes(flights)
+    labels = connected_components(route_nodes(routes), route_edges(routes))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("airport"), "component", "size")
 
@@ -55,12 +59,12 @@ def run_route_components(spark: SparkSession, folder: str) -> DataFrame:
     return route_components(read_table(spark, folder, "flights"))
 
 
-def busiest_origin(flights: DataFrame) -> str | None:
+def busiest_origin(routes: DataFrame) -> str | None:
     """The origin with the most flights rows (ties: smallest code), '' and NULL excluded."""
     top = (
-        flights.where(present("origin"))
+        routes.where(present("origin"))
         .groupBy("origin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("weight").alias("n"))
         .orderBy(F.desc("n"), F.asc("origin"))
         .limit(1)
         .collect()
@@ -70,10 +74,11 @@ def busiest_origin(flights: DataFrame) -> str | None:
 
 def hops_from_hub(flights: DataFrame, hub: str | None = None) -> DataFrame:
     """Fewest flight legs from ``hub`` (default: the busiest origin) to every reachable airport."""
-    hub = hub if hub is not None else busiest_origin(flights)
+    routes = count_routes(flights)
+    hub = hub if hub is not None else busiest_origin(routes)
     if hub is None:
         return flights.sparkSession.createDataFrame([], "airport string, hops int")
-    return reachable_hops(route_nodes(flights), route_edges(flights), hub).select(F.col("node").alias("airport"), F.col("hops").cast("int"))
+    return reachable_hops(route_nodes(routes), route_edges(routes), hub).select(F.col("node").alias("airport"), F.col("hops").cast("int"))
 
 
 def run_hops_from_hub(spark: SparkSession, folder: str, hub: str | None = None) -> DataFrame:

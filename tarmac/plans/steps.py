@@ -98,14 +98,12 @@ def run_csv_skip_invalid(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight file and report mask: lines kept and lines dropped as too short."""
     lines = data_lines(_t(spark, folder, "feed_lines"), F.col("file_name").startswith("flights_"))
     n = F.size(F.split("line", ",", -1))
-    out = None
+    counts = []
     for report, mask in {**REPORT_MASKS, "ingest": FLIGHT_MASK}.items():
-        need = max(i for i, c in enumerate(mask) if c == "1") + 1
-        part = lines.groupBy("file_name").agg(
-            F.count(F.when(n >= need, 1)).alias("kept"), F.count(F.when(n < need, 1)).alias("dropped")
-        ).select("file_name", F.lit(report).alias("mask"), "kept", "dropped")
-        out = part if out is None else out.unionByName(part)
-    return out
+        need = mask.rindex("1") + 1
+        counts.append(F.struct(F.lit(report).alias("mask"), F.count(F.when(n >= need, 1)).alias("kept"),
+                               F.count(F.when(n < need, 1)).alias("dropped")))
+    return lines.groupBy("file_name").agg(F.array(*counts).alias("counts")).select("file_name", F.inline("counts"))
 
 
 def run_tsv_report_sink(spark: SparkSession, folder: str) -> DataFrame:
