@@ -67,11 +67,8 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents of one role, with texts as indexes into the block's own words."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in slices(batch, "text", BLOCK_BYTES):
-            for role in (COUNTED, DELETED, UNSEEN):
-                some = part.filter(pc.equal(part.column("role"), role))
-                if not len(some):
-                    continue
+        for role in (COUNTED, DELETED, UNSEEN):
+            for some in slices(batch.filter(pc.equal(batch.column("role"), role)), "text", BLOCK_BYTES):
                 words = split_words(some.column("text"))
                 names, index = np.unique(np.insert(words.hashes, words.offsets[1:], _END), return_inverse=True)
                 ends = (words.offsets + np.arange(len(words.offsets)))[1:]
