@@ -189,6 +189,25 @@ def test_licence_passages(spark):
         assert math.isclose(r.similarity, dice)
 
 
+@pytest.fixture(scope="module")
+def licences_in(spark):
+    def found(texts):
+        rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+        return [sorted((r.license for r in rows if r.doc_id == i)) for i in range(len(texts))]
+    return found
+
+
+def test_short_notices_of_common_licences(licences_in):
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC-BY-SA 3.0": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC-BY-NC-ND-4.0",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "SPDX-License-Identifier: MIT": "MIT",
+        "Released under the BSD 2-Clause license": "BSD-2-Clause", "Licensed under the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    }
+    assert licences_in(lines) == [[license] for license in lines.values()]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert minhash_dedup.near_duplicates(none).count() == lm_scoring.score_texts(none, F.lit(True)).count() == license_scan.scan_licenses(none).count() == 0
