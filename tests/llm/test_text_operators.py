@@ -208,6 +208,31 @@ def test_short_notices_of_common_licences(licences_in):
     assert licences_in(lines) == [[license] for license in lines.values()]
 
 
+def test_licences_within_longer_passages(licences_in):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 3, or (at your option)
+any later version."""
+    prose = "We met at noon and walked along the river, and then he said that"
+    texts = [
+        "/*\n * Copyright (c) 2020 A. Person\n *\n" + "".join(f" * {line}\n" for line in mit.split("\n")) + " */\nint main() {}",
+        f"{prose} " + mit.replace("\n", " ") + f" {prose}", "".join(f"# {line}\n" for line in ["tool.py - a tool", *gpl.split("\n"), "Written by hand."]),
+        f"{prose} the code was released under the MIT License, {prose} the text is licensed under CC BY-SA 4.0, {prose}",
+        "This project is licensed under the terms of the Village Green License.", "SPDX-License-Identifier: LicenseRef-Village", prose,
+        "Released under the MIT License.\n" * 30,
+    ]
+    assert licences_in(texts) == [["MIT"] * 2, ["MIT"] * 2, ["GPL-3.0"], ["CC-BY-SA-4.0", "MIT"], [], [], [], ["MIT"] * 30]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert minhash_dedup.near_duplicates(none).count() == lm_scoring.score_texts(none, F.lit(True)).count() == license_scan.scan_licenses(none).count() == 0
