@@ -24,9 +24,9 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and those in which no language reaches a mean probability of 0.4."""
-    found = language_id.language_of(F.col("text"), language_id.fit(documents))
-    return documents.where(found["score"] >= 0.4)
+    """Drop texts without letters, those in languages that no label names, and those in which no language reaches a mean probability of 0.4."""
+    found = language_id.language_of(F.col("text"), language_id.fit(documents, others=True))
+    return documents.where((found["lang"] != language_id.UNDETERMINED) & (found["score"] >= 0.4))
 
 
 def keep_one_of_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -99,8 +99,22 @@ def _train(windows: np.ndarray, target: np.ndarray, languages: list[str], epochs
     return LanguageModel(languages, weights[0], weights[1:-3], *weights[-3:])
 
 
+def _disguise(text: str, rng: np.random.Generator) -> str:
+    """The text as if in another language: with other letters throughout, or with half of its own letters exchanged."""
+    text = text.lower()
+    letters = sorted({c for c in text if c.isalpha()})
+    if rng.random() < 0.5:
+        changed = [c for c in letters if rng.random() < 0.5]
+        return text.translate({ord(a): str(b) for a, b in zip(changed, rng.permutation(changed), strict=True)})
+    first = int(rng.choice([ord("a")] * 4 + [rng.integers(0x370, 0x770), rng.integers(0x900, 0xCF00)]))
+    script = [chr(first + i) for i in rng.permutation(26)]
+    if first == ord("a"):
+        script += rng.permutation(list("àáâãäåæçèéêëìíîïñòóôõöøùúûüýčšžőłąęıığ")).tolist()
+    return text.translate({ord(c): script[i % len(script)] for i, c in enumerate(letters)})
+
+
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id",
-        per_language: int = 1000, epochs: int = 6) -> LanguageModel:
+        per_language: int = 1000, epochs: int = 6, others: bool = False) -> LanguageModel:
     """Train on one excerpt of up to ``per_language`` texts of every language.
 
     The sample is the only part of the data that training sees: of each
@@ -108,18 +122,25 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     one a cell, and of it one window at a place that the hash picks.  Rows with
     a null text or language teach nothing.  Without any usable row the model
     knows no language and answers ``und``.
+
+    With ``others``, the model also answers ``und`` for texts in languages that it has not learned.
+    It learns that from the same excerpts with their letters exchanged.
     """
     text, key = F.col(text_column), F.xxhash64(F.col(id_column))
     start = F.pmod(key, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1
     sample = (labelled.where(text.isNotNull() & F.col(language_column).isNotNull() & text.rlike(r"\p{L}"))
               .groupBy(F.col(language_column).alias("language"), F.pmod(F.xxhash64(key), F.lit(per_language)).alias("cell"))
               .agg(F.min_by(F.substring(text, start, F.lit(WINDOW)), key).alias("excerpt")).orderBy("language", "cell").collect())
-    languages = sorted({r.language for r in sample})
-    windows = np.zeros((len(sample), WINDOW), np.uint8)
-    for i, r in enumerate(sample):
-        excerpt = np.frombuffer(r.excerpt.encode()[:WINDOW], np.uint8)
+    excerpts = [(r.language, r.excerpt) for r in sample]
+    if others:
+        rng = np.random.default_rng(5)
+        excerpts += [(UNDETERMINED, _disguise(r.excerpt, rng)) for r in sample]
+    languages = sorted({language for language, _ in excerpts})
+    windows = np.zeros((len(excerpts), WINDOW), np.uint8)
+    for i, (_, text) in enumerate(excerpts):
+        excerpt = np.frombuffer(text.encode()[:WINDOW], np.uint8)
         windows[i, : len(excerpt)] = LOWER[excerpt]
-    target = np.array([languages.index(r.language) for r in sample], np.int64)
+    target = np.array([languages.index(language) for language, _ in excerpts], np.int64)
     return _train(windows, target, languages, epochs)
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import language_id, license_scan, lm_scoring, minhash_dedup, packing, quality, segmentation_sampling
 from tarmac.llm.components import components, smallest_reachable
 
@@ -159,6 +160,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, data_root):
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where(F.length("text") > 60).select("doc_id", "text", "lang")
+    unlabelled = documents.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, data_root)
+    share = {known: kept.where(F.col("lang").isNotNull() == known).count() / unlabelled.where(F.col("lang").isNotNull() == known).count() for known in (True, False)}
+    assert share[True] > 0.97 and share[False] < 0.05, share
+
+
 def test_odd_texts_have_defined_languages_and_scores(documents, spark):
     model = language_id.fit(spark.createDataFrame([(1, "the cat and the dog", "en"), (2, None, "fr"), (3, "le chat et le chien", "fr")], "doc_id int, text string, lang string"))
     odd = {r.doc_id: r for r in language_id.identify(documents, model).collect()}
