@@ -1,24 +1,26 @@
 """Pack tokenised documents into as few fixed-length training sequences as possible.
 
 Only the histogram of lengths, one number for each length up to the limit,
-reaches the driver.  There, ``plan_sequences`` solves the packing as a covering
-problem over configurations (lists of lengths that share one sequence):
+reaches the driver.  There, ``plan_sequences`` solves a covering program over
+configurations, which are lists of lengths that share one sequence:
 
 * Every length has a price, its share of a sequence times a factor that falls
-  exponentially as its documents get covered (multiplicative weights).
-* A knapsack over the prices finds the dearest configuration, which is used, in
-  whole copies, until one of its lengths is covered.
-* A quarter of every length, and what no full configuration covers, is packed
-  best fit, longest first, so that short documents remain to fill the gaps.
-
-The plan has a few thousand rows whatever the number of documents.  Spark then
-numbers the documents of every length and looks up each one's place.
+  exponentially with the part of its documents covered so far (multiplicative
+  weights).
+* A knapsack over the prices tells the dearest configuration around each length.
+  Those next to the dearest of all are used, so far as their lengths lag behind.
+* After all steps, each configuration's amount is rounded up or down at random.
+  What this leaves is packed best fit, longest first, also into gaps.
+
+The plan's size depends on the number of lengths, not on that of documents.
+Spark then numbers the documents of every length and looks up each one's place.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,37 +29,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import LOWER, hash_spans, slices, split_words
+from tarmac.llm.words import LOWER, hash_spans, scramble, slices, split_words
 from tarmac.session import shared_folder
 from tarmac.sources.tables import read_table
 
 END_OF_TEXT = 1
-_LOTS = 40  # lengths priced together
-_COVERED = 0.75  # share of every length that full configurations may take; the rest fills gaps
+_STEPS = 60  # in which all lengths get covered
+_TILT = 0.3  # how much dearer a length gets that lags behind by all its documents, as a logarithm
+_NEAR = 0.002  # configurations so much below the dearest are used too
+_SLICE_BYTES = 1 << 20  # text tokenised at once; more would only take more memory
 _SHARES = 64  # numbering splits the documents of one length into so many windows
 
 Run = tuple[int, int]  # so many documents of one length
 
 
-def _dearest(lengths: np.ndarray, prices: np.ndarray, limit: int) -> list[int]:
-    """Which items, each used once at most, are worth most within ``limit``."""
-    best = np.zeros(limit + 1)
-    taken = np.zeros((len(lengths), limit + 1), bool)
-    for i, (length, price) in enumerate(zip(lengths.tolist(), prices.tolist(), strict=True)):
-        with_it = best[: limit + 1 - length] + price
-        taken[i, length:] = with_it > best[length:]
-        np.maximum(best[length:], with_it, out=best[length:])
-    room, items = limit, []
-    for i in range(len(lengths) - 1, -1, -1):
-        if taken[i, room]:
-            items.append(i)
-            room -= int(lengths[i])
-    return items
-
-
-def _best_fit(left: dict[int, int], limit: int) -> list[tuple[int, list[Run]]]:
-    """Best fit, longest first, for many equal documents and equal sequences at once."""
+def _dearest(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each room, the highest price of lengths that fit, and one length of such a list (0: none)."""
+    best, pick = np.zeros(len(prices)), np.zeros(len(prices), np.int64)
+    for room in range(1, len(prices)):
+        worth = prices[1 : room + 1] + best[room - 1 :: -1]
+        pick[room] = 1 + worth.argmax()
+        best[room] = worth[pick[room] - 1]
+        if best[room] <= best[room - 1]:  # a smaller room does as well
+            best[room], pick[room] = best[room - 1], pick[room - 1]
+    return best, pick
+
+
+def configurations(lengths: np.ndarray, counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A fractional packing: how often each configuration is used; its lengths are ``members[cut[i]:cut[i + 1]]``."""
+    covered, place = np.zeros(len(lengths)), np.zeros(limit + 1, np.int64)
+    place[lengths] = np.arange(len(lengths))
+    tokens, used = (lengths * counts).sum(), []
+    for step in range(1, _STEPS + 1):
+        prices = np.full(limit + 1, -np.inf)
+        prices[lengths] = lengths / limit * np.exp(_TILT * (step / _STEPS - covered))
+        best, pick = _dearest(prices)
+        found = first = lengths[prices[lengths] + best[limit - lengths] >= (1 - _NEAR) * best[limit]]
+        owner, room, parts = np.arange(len(first)), np.full(len(first), limit), []
+        while len(found):
+            parts.append((owner, found))
+            room = room - found
+            more = pick[room] > 0
+            owner, room = owner[more], room[more]
+            found = pick[room]
+        owner, members = (np.concatenate(x) for x in zip(*parts, strict=True))
+        amount = counts[place[first]] * np.maximum(step / _STEPS - covered[place[first]], 1e-9)
+        amount *= tokens / _STEPS / (amount[owner] * members).sum()
+        covered += np.bincount(place[members], amount[owner], len(lengths)) / counts
+        name = np.zeros(len(first), np.uint64)  # the same for the same lengths in any order
+        np.add.at(name, owner, scramble(members.astype(np.uint64)))
+        used.append((name, amount, np.bincount(owner), members[np.argsort(owner, kind="stable")]))
+    names, amounts, sizes, members = (np.concatenate(x) for x in zip(*used, strict=True))
+    _, one, which = np.unique(names, return_index=True, return_inverse=True)
+    ends = np.cumsum(sizes)
+    members = np.concatenate([members[ends[i] - sizes[i] : ends[i]] for i in one])
+    return np.bincount(which, amounts), members, np.concatenate(([0], np.cumsum(sizes[one])))
+
+
+def _best_fit(left: dict[int, int], limit: int, plan: list[tuple[int, list[Run]]]) -> list[tuple[int, list[Run]]]:
+    """Add what is left to a plan by best fit, longest first, for many equal documents and equal sequences at once."""
     by_room: dict[int, list[tuple[int, list[Run]]]] = {}
+    for copies, runs in plan:
+        by_room.setdefault(limit - sum(length * n for length, n in runs), []).append((copies, runs))
     for length in sorted(left, reverse=True):
         count = left[length]
         for room in [r for r in sorted(by_room) if r >= length]:
@@ -90,37 +123,20 @@ def plan_sequences(histogram: dict[int, int], limit: int, seed: int = 3) -> list
 
     ``histogram`` maps lengths from 1 to ``limit`` to how often they occur.
     """
-    rng, plan = np.random.default_rng(seed), []
-    left = {length: count for length, count in histogram.items() if count}
-    if limit in left:
-        plan.append((left.pop(limit), [(limit, 1)]))
-    rest = {length: count - int(_COVERED * count) for length, count in left.items()}
-    left = {length: count - rest[length] for length, count in left.items() if count > rest[length]}
-    found = True
-    while found and left:
-        found = False
-        lots = [(length, 1 << k) for length, count in left.items() for k in range(min(count, limit // length).bit_length())]
-        order = rng.permutation(len(lots))
-        for at in range(0, len(order), _LOTS):
-            part = [lots[i] for i in order[at : at + _LOTS] if left.get(lots[i][0], 0) >= lots[i][1]]
-            if not part:
-                continue
-            sizes = np.array([length * n for length, n in part])
-            uncovered = np.array([left[length] / histogram[length] for length, _ in part])
-            picked: dict[int, int] = {}
-            for i in _dearest(sizes, sizes / limit * np.exp(0.02 * uncovered), limit):
-                picked[part[i][0]] = picked.get(part[i][0], 0) + part[i][1]
-            copies = min((left[length] // n for length, n in picked.items()), default=0)
-            if copies and sum(length * n for length, n in picked.items()) == limit:
-                found = True
-                plan.append((copies, sorted(picked.items(), reverse=True)))
-                for length, n in picked.items():
-                    left[length] -= copies * n
-                    if not left[length]:
-                        del left[length]
-    plan += _best_fit({length: count + left.get(length, 0) for length, count in rest.items()}, limit)
-    plain = _best_fit(dict(histogram), limit)  # long documents that leave no room for others need no more than this
-    return min(plan, plain, key=lambda groups: sum(copies for copies, _ in groups))
+    left = {length: count for length, count in sorted(histogram.items()) if count}
+    if not left:
+        return []
+    amounts, members, cut = configurations(np.array(list(left)), np.array(list(left.values()), np.float64), limit)
+    copies = np.floor(amounts + np.random.default_rng(seed).random(len(amounts))).astype(np.int64)
+    plan = []
+    for i in np.argsort(-amounts, kind="stable"):
+        runs = list(Counter(members[cut[i] : cut[i + 1]].tolist()).items()) if copies[i] else []
+        n = min([int(copies[i]), *(left[length] // times for length, times in runs)])
+        if n:
+            plan.append((n, runs))
+            for length, times in runs:
+                left[length] -= n * times
+    return _best_fit({length: count for length, count in left.items() if count}, limit, plan)
 
 
 def _places(plan: list[tuple[int, list[Run]]]) -> np.ndarray:
@@ -146,7 +162,7 @@ class _Vocabulary:
     starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
 
-    limit = 1 << 20  # beyond it, the words start anew; they are only a cache
+    limit = 1 << 18  # beyond it, the words start anew; they are only a cache
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of all texts, and the offsets of the texts.
@@ -216,7 +232,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, id_column: str = "do
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 ids, ends = vocabulary.encode(part.column("text"))
                 ids, ends = np.insert(ids, ends[1:], END_OF_TEXT), ends + np.arange(len(ends))
                 rows, starts, sizes, sums = [], [], [], []

@@ -122,6 +122,15 @@ def test_plans_hold_all_lengths_in_few_sequences(histogram):
     assert sum(copies for copies, _ in plan) <= least * 1.01 + 1
 
 
+@pytest.mark.parametrize("histogram, possible", [
+    ({2056: 6000, 1043: 6000, 1033: 6000, 1003: 12000}, 9000),  # longest first, best fit takes 11,000
+    ({1500: 4000, 1300: 4000, 1290: 4000}, 4000),
+    ({3000: 500, 2000: 300, 1096: 500, 1048: 600}, 800),
+])
+def test_plans_find_lengths_that_belong_together(histogram, possible):
+    assert sum(copies for copies, _ in packing.plan_sequences(histogram, 4096)) <= possible * 1.01
+
+
 @needs_vocabularies
 def test_sampled_segmentations_are_distinct_and_decode(documents, texts):
     vocabulary = segmentation_sampling.read_vocabulary(f"{VOCABULARIES}/piece_bpe_32k.model")
