@@ -162,7 +162,7 @@ class _Vocabulary:
     starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
 
-    limit = 1 << 18  # beyond it, the words start anew; they are only a cache
+    limit = 1 << 19  # beyond it, the words start anew; they are only a cache
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of all texts, and the offsets of the texts.
