@@ -34,8 +34,9 @@ from tarmac.functions import (
 from tarmac.operators.joins import join_dimension
 from tarmac.operators.ranking import ordered_list, small_total_order, top_n_per_group
 from tarmac.plans import sqltext as q
+from tarmac.sources.delimited import AIRCRAFT_MASK, AIRLINE_MASK, read_delivery, read_lines
 from tarmac.sources.sinks import write_text_report
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import AIRCRAFT_COLUMNS, AIRLINE_COLUMNS, FLIGHT_COLUMNS, read_table
 from tarmac.session import shared_folder
 
 log = logging.getLogger(__name__)
@@ -139,7 +140,7 @@ def average_delay_us(flights: DataFrame, airlines: DataFrame, year: str = DEFAUL
     The airline filter runs before the join and the small filtered side is
     broadcast, so flights are never shuffled for the join; the aggregation is
     partial in every task.  Joined rows whose clocks do not parse are left
-    out (see ``unparsable_delay_rows``), or, with ``strict=True``, fail the
+    out (see ``write_delay_report``), or, with ``strict=True``, fail the
     job when it runs.
     """
     delays = airline_delays(flights, airlines, year, country)
@@ -150,30 +151,45 @@ def average_delay_us(flights: DataFrame, airlines: DataFrame, year: str = DEFAUL
     return small_total_order(average_delay(delays, ["name"]).select("name", "avg_delay_ms"), "name")
 
 
-def unparsable_delay_rows(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR,
-                          country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Joined rows of the delay report whose clocks do not parse (set aside, not averaged)."""
-    cond = completed() & year_matches(year) & ~clocks_parse(*CLOCKS)
-    rows = flights.where(cond)
-    return join_dimension(rows, country_airlines(airlines, country).select("carrier_code"), "carrier_code")
+def delay_totals(flights: DataFrame, airlines: DataFrame, year: str = DEFAULT_YEAR, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Flights and total delay per airline name, and each distinct row with an unparsable clock, from one scan.
 
+    Rows whose clocks parse have a NULL ``unparsable`` and collapse in every
+    task; the few others travel as they are.
+    """
+    shown = [c for c in ("flight_id", "carrier_code", "flight_date", *CLOCKS) if c in flights.columns]
+    rows = flights.where(completed() & year_matches(year)).select("carrier_code", total_delay_ms().alias("delay_ms"), F.struct(*shown).alias("row"))
+    rows = join_dimension(rows, country_airlines(airlines, country), "carrier_code")
+    return (rows.groupBy("name", F.when(F.col("delay_ms").isNull(), F.col("row")).alias("unparsable"))
+            .agg(F.count(F.lit(1)).alias("flights"), F.sum("delay_ms").alias("total")))
+
+
+def unparsable_delay_rows(totals: DataFrame) -> DataFrame:
+    """Joined rows of the delay report whose clocks do not parse, from its ``delay_totals``."""
+    return totals.where("unparsable IS NOT NULL").select("unparsable.*", F.explode(F.sequence(F.lit(1), F.col("flights"))).alias("copy")).drop("copy")
 
-def set_aside_unparsable(flights: DataFrame, airlines: DataFrame, year: str, path: str, country: str = DEFAULT_COUNTRY) -> int:
-    """Write the delay report's rows with unparsable clocks to ``path``, replacing earlier ones; log and return their number."""
-    unparsable_delay_rows(flights, airlines, year, country).write.mode("overwrite").parquet(path)
-    rows = flights.sparkSession.read.parquet(path).count()
-    if rows:
-        log.warning("average_delay_us: %d joined rows with unparsable clocks set aside in %s", rows, path)
-    return rows
+
+def write_delay_report(flights: DataFrame, airlines: DataFrame, year: str, output: str, country: str = DEFAULT_COUNTRY) -> tuple[DataFrame, int]:
+    """Write the delay report to ``output`` and its unparsable rows to ``<output>_unparsable``, replacing earlier ones.
+
+    Returns the report and the number of rows set aside, which is logged too.
+    """
+    shared_folder(flights.sparkSession)
+    totals = delay_totals(flights, airlines, year, country).checkpoint()
+    unparsable_delay_rows(totals).write.mode("overwrite").parquet(f"{output}_unparsable")
+    rejected = totals.where("unparsable IS NOT NULL").agg(F.sum("flights")).first()[0] or 0
+    if rejected:
+        log.warning("average_delay_us: %d joined rows with unparsable clocks set aside in %s_unparsable", rejected, output)
+    report = totals.where("unparsable IS NULL").select("name", truncated_mean("total", "flights").alias("avg_delay_ms"))
+    write_text_report(report, output, ["name", "avg_delay_ms"], [F.asc("name")])
+    return report.orderBy("name"), rejected
 
 
 def run_average_delay_us(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,
                          country: str = DEFAULT_COUNTRY, output: str | None = None) -> DataFrame:
     """Write the delay report, set aside rows with unparsable clocks beside it, and return the report's rows."""
-    flights, airlines = read_table(spark, folder, "flights"), read_table(spark, folder, "airlines")
     output = output or f"{shared_folder(spark)}/reports/average_delay_us"
-    set_aside_unparsable(flights, airlines, year, f"{output}_unparsable", country)
-    return store_report(average_delay_us(flights, airlines, year, country), output, "average_delay_us", ["name", "avg_delay_ms"], [F.asc("name")])
+    return write_delay_report(read_table(spark, folder, "flights"), read_table(spark, folder, "airlines"), year, output, country)[0]
 
 
 def _us_delay_rows_sql(year_filter: str = f"{q.year_token()} = '{DEFAULT_YEAR}'",
@@ -200,16 +216,16 @@ def aircraft_type_counts(flights: DataFrame, airlines: DataFrame, aircraft: Data
                          country: str | None = DEFAULT_COUNTRY, by: list[str] | None = None) -> DataFrame:
     """Flights per (airline name, manufacturer, model) over tails known to the registry.
 
-    Every flight with a tail number counts, any year, departed or not.  Both
-    dimensions are broadcast when small, so flights stream through two hash
-    joins and a partial count without a shuffle of their own.
+    Every flight with a tail number counts, any year, departed or not.  Flights
+    are counted per carrier and tail first, so the joins see one row for each
+    aircraft; a key listed twice in a dimension still counts twice.
     """
     by = by or []
-    rows = flights.where(present("tail_number")).select("carrier_code", "tail_number", *by)
+    rows = flights.where(present("tail_number")).groupBy("carrier_code", "tail_number", *by).agg(F.count(F.lit(1)).alias("flights"))
     dims = airlines if country is None else airlines.where(F.col("country") == country)
     rows = join_dimension(rows, dims.select("carrier_code", "name"), "carrier_code")
     rows = join_dimension(rows, aircraft.select("tail_number", "manufacturer", "model"), "tail_number")
-    return rows.groupBy(*by, "name", "manufacturer", "model").agg(F.count(F.lit(1)).alias("flights"))
+    return rows.groupBy(*by, "name", "manufacturer", "model").agg(F.sum("flights").alias("flights"))
 
 
 def popular_aircraft(counts: DataFrame, n: int = 5, by: list[str] | None = None) -> DataFrame:
@@ -287,24 +303,20 @@ def write_year_reports(spark: SparkSession, flights: DataFrame, airlines: DataFr
     clocks do not parse are written beside the delay report
     (``average_delay_us_unparsable``) and their number is logged.
     """
+    return _write_reports(spark, (flights, flights, flights), airlines, aircraft, year, output)
+
+
+def _write_reports(spark: SparkSession, flights: tuple[DataFrame, DataFrame, DataFrame], airlines: DataFrame, aircraft: DataFrame,
+                   year: str, output: str) -> WrittenReports:
+    """Write the reports, each from its own flights."""
     if not year:
         raise ValueError("a year is required")
     if not output:
         raise ValueError("an output folder is required")
-    base = output.rstrip("/")
-    reports = {
-        "top_airports": (top_airports(flights, year), ["origin", "departures"],
-                         [F.desc("departures"), F.asc("origin")]),
-        "average_delay_us": (average_delay_us(flights, airlines, year), ["name", "avg_delay_ms"],
-                             [F.asc("name")]),
-        "popular_aircraft_us": (popular_aircraft_us(flights, airlines, aircraft), ["name", "aircraft_types"],
-                                [F.asc("name")]),
-    }
-    paths = {}
-    for name, (df, cols, order) in reports.items():
-        paths[name] = f"{base}/{name}"
-        write_text_report(df, paths[name], cols, order)
-    rejected = set_aside_unparsable(flights, airlines, year, f"{base}/average_delay_us_unparsable")
+    paths = {name: f"{output.rstrip('/')}/{name}" for name in REPORT_NAMES}
+    write_text_report(top_airports(flights[0], year), paths["top_airports"], ["origin", "departures"], [F.desc("departures"), F.asc("origin")])
+    _, rejected = write_delay_report(flights[1], airlines, year, paths["average_delay_us"])
+    write_text_report(popular_aircraft_us(flights[2], airlines, aircraft), paths["popular_aircraft_us"], ["name", "aircraft_types"], [F.asc("name")])
     return WrittenReports(paths, rejected, written_lines(spark, paths))
 
 
@@ -335,38 +347,19 @@ AVERAGE_DELAY_MASK = "01010001111"
 POPULAR_AIRCRAFT_MASK = "010000100000"
 
 
-def write_year_reports_from_csv(spark: SparkSession, flights_csv: str, airlines_csv: str, aircraft_csv: str,
+def write_year_reports_from_csv(spark: SparkSession, flights_csv: str | list[str], airlines_csv: str, aircraft_csv: str,
                                 year: str, output: str) -> WrittenReports:
     """Run the three reports for ``year`` straight from delivered CSV files and write them under ``output``.
 
     Each report reads the flight file with its own column mask, so a line
     that is too short for one report can still count in another.
     """
-    from tarmac.sources.delimited import AIRCRAFT_MASK, AIRLINE_MASK, read_delivery
-    from tarmac.sources.tables import AIRCRAFT_COLUMNS, AIRLINE_COLUMNS, FLIGHT_COLUMNS
-
-    if not year:
-        raise ValueError("a year is required")
-    if not (flights_csv and airlines_csv and aircraft_csv and output):
-        raise ValueError("input paths and an output folder are required")
-    delay_flights = read_delivery(spark, flights_csv, AVERAGE_DELAY_MASK, FLIGHT_COLUMNS)
-    airlines = read_delivery(spark, airlines_csv, AIRLINE_MASK, AIRLINE_COLUMNS)
-    aircraft = read_delivery(spark, aircraft_csv, AIRCRAFT_MASK, AIRCRAFT_COLUMNS)
-    base = output.rstrip("/")
-    reports = {
-        "top_airports": (top_airports(read_delivery(spark, flights_csv, TOP_AIRPORTS_MASK, FLIGHT_COLUMNS), year),
-                         ["origin", "departures"], [F.desc("departures"), F.asc("origin")]),
-        "average_delay_us": (average_delay_us(delay_flights, airlines, year), ["name", "avg_delay_ms"], [F.asc("name")]),
-        "popular_aircraft_us": (popular_aircraft_us(read_delivery(spark, flights_csv, POPULAR_AIRCRAFT_MASK,
-                                                                  FLIGHT_COLUMNS), airlines, aircraft),
-                                ["name", "aircraft_types"], [F.asc("name")]),
-    }
-    paths = {}
-    for name, (df, cols, order) in reports.items():
-        paths[name] = f"{base}/{name}"
-        write_text_report(df, paths[name], cols, order)
-    rejected = set_aside_unparsable(delay_flights, airlines, year, f"{base}/average_delay_us_unparsable")
-    return WrittenReports(paths, rejected, written_lines(spark, paths))
+    if not (flights_csv and airlines_csv and aircraft_csv):
+        raise ValueError("input paths are required")
+    lines = read_lines(spark, flights_csv)
+    flights = tuple(read_delivery(lines, mask, FLIGHT_COLUMNS) for mask in (TOP_AIRPORTS_MASK, AVERAGE_DELAY_MASK, POPULAR_AIRCRAFT_MASK))
+    return _write_reports(spark, flights, read_delivery(read_lines(spark, airlines_csv), AIRLINE_MASK, AIRLINE_COLUMNS),
+                          read_delivery(read_lines(spark, aircraft_csv), AIRCRAFT_MASK, AIRCRAFT_COLUMNS), year, output)
 
 
 def reports_for_year(spark: SparkSession, folder: str, year: str = DEFAULT_YEAR,

@@ -42,7 +42,6 @@ from tarmac.sources.delimited import (
     FLIGHT_MASK,
     data_lines,
     masked_columns,
-    read_lines,
     split_lines,
 )
 from tarmac.sources.sinks import write_text_report
@@ -72,21 +71,6 @@ def _positioned(df: DataFrame, order) -> DataFrame:
 
 # --------------------------------------------------------------------------- sources and sinks
 
-def write_delivered_files(feed: DataFrame, path: str) -> None:
-    """Write delivered lines back out as text files, one folder per file name, lines in order."""
-    (feed.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(path))
-
-
-def run_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Round trip: delivered flight lines written as files, then read back, header skipped, as text."""
-    path = _scratch(spark, "csv_scan")
-    feed = _t(spark, folder, "feed_lines")
-    write_delivered_files(feed.where(F.col("file_name").startswith("flights_")), path)
-    lines = read_lines(spark, f"{path}/*")
-    return lines.select(F.regexp_extract("file_name", r"file_name=([^/]+)/", 1).alias("file_name"), "line")
-
-
 def run_csv_column_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Flight lines cut to the delay report's columns (mask 01010001111)."""
     lines = data_lines(_t(spark, folder, "feed_lines"), F.col("file_name").startswith("flights_"))
@@ -237,11 +221,6 @@ def run_bracket_list(spark: SparkSession, folder: str) -> DataFrame:
 
 _FLIGHT_FILES = "starts_with(file_name, 'flights_')"
 
-CSV_SCAN_SQL = f"""
-SELECT file_name, regexp_replace(line, '\\r$', '') AS line FROM feed_lines
-WHERE {_FLIGHT_FILES} AND line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''
-"""
-
 CSV_COLUMN_MASK_SQL = f"""
 SELECT file_name, line_no, split_part(line, ',', 2) AS carrier_code, split_part(line, ',', 4) AS flight_date,
   split_part(line, ',', 8) AS scheduled_departure, split_part(line, ',', 9) AS scheduled_arrival,

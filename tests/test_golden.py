@@ -60,7 +60,7 @@ def csv_dir(scratch):
 
 
 def _read(spark, csv_dir, name, mask, names):
-    return read_delivery(spark, os.path.join(csv_dir, name), mask, names)
+    return read_delivery(read_lines(spark, os.path.join(csv_dir, name)), mask, names)
 
 
 def test_golden_reports(spark, csv_dir):
@@ -108,13 +108,30 @@ def test_reader_rules(spark, scratch):
     path = os.path.join(scratch, "airlines.csv")
     with open(path, "w") as f:
         f.write('carrier_code,name,country\nBB,Short\nCC,Long,United States,x\nEE,"Echo, Inc",United States\n')
-    rows = read_delivery(spark, path, AIRLINE_MASK, AIRLINE_COLUMNS)
+    rows = read_delivery(read_lines(spark, path), AIRLINE_MASK, AIRLINE_COLUMNS)
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [("CC", "Long", "United States"), ("EE", '"Echo', ' Inc"')]
     assert rows.count() == 2
     assert read_lines(spark, path).count() == 3
 
 
+def test_lines_are_numbered_in_files_that_several_tasks_read(spark, scratch):
+    # Made-up files: blank first and last lines, carriage returns, and one that is read in many parts.
+    files = {"a.csv": ["", "x,y", "", "z\r", "\r"], "b.csv": ["head"], "c.csv": ["head", *(f"{i}," + "é" * (i % 50) for i in range(5000)), ""]}
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_lines(spark, scratch)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 5
+        got = sorted(tuple(r) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1) if i > 1)
+
+
 def test_year_tokens_and_clocks(spark):
     dates = spark.createDataFrame([("1996",), ("1996-xx",), ("01/02/1996",), ("---",), ("",)], "flight_date string")
     assert [r[0] for r in dates.select(year_token()).collect()] == ["1996", "1996", "01/02/1996", "", ""]
@@ -145,7 +162,7 @@ def test_unparsable_clock_is_set_aside(spark):
         FLIGHT_SCHEMA)
     airlines = spark.createDataFrame([("AA", "Alpha Air", "United States")], "carrier_code string, name string, country string")
     assert reports.average_delay_us(flights, airlines, "1996").collect()[0]["avg_delay_ms"] == 3600000
-    assert reports.unparsable_delay_rows(flights, airlines, "1996").count() == 2
+    assert reports.unparsable_delay_rows(reports.delay_totals(flights, airlines, "1996")).count() == 2
     assert reports.average_delay_us(flights, airlines, "1900").count() == 0
     assert reports.top_airports(flights, "1900").count() == 0
 
@@ -255,4 +272,5 @@ def test_report_jobs_write_their_lines_and_count_bad_clocks(spark, data_root, sc
     flights = spark.createDataFrame([("AA", "2017-01-01", "8:0:0", "9:0:0", "8:0:1", end) for end in ("9:0:0", "soon")],
                                     "carrier_code string, flight_date string, scheduled_departure string, scheduled_arrival string, "
                                     "actual_departure string, actual_arrival string")
-    assert reports.set_aside_unparsable(flights, airlines, "2017", f"{scratch}/aside") == 1
+    assert reports.write_delay_report(flights, airlines, "2017", f"{scratch}/delays")[1] == 1
+    assert spark.read.parquet(f"{scratch}/delays_unparsable").select("actual_arrival").collect() == [("soon",)]
