@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("flights", "airlines", "airports", "aircraft", "flight_updates", "feed_lines")
+TABLES = ("flights", "airlines", "airports", "aircraft", "flight_updates", "feed_lines", "flight_times", "utc_offsets")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

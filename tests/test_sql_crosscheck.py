@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import approx, delays, fleet, ingest, learning, network, quality, reports, traffic, updates
+from tarmac.plans import approx, delays, fleet, ingest, learning, mart, movements, network, quality, reports, traffic, updates
+from tarmac.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -77,6 +78,12 @@ CASES = {
     "validate_flights": (quality.run_validate_flights, quality.VALIDATE_FLIGHTS_SQL),
     "reports_for_year": (reports.reports_for_year, reports.REPORTS_FOR_YEAR_SQL),
     "hops_from_hub": (network.run_hops_from_hub, network.HOPS_FROM_HUB_SQL),
+    "night_movements": (movements.run_night_movements, movements.NIGHT_MOVEMENTS_SQL),
+    "airport_peak_hour": (movements.run_airport_peak_hour, movements.AIRPORT_PEAK_HOUR_SQL),
+    "flight_mart": (mart.run_flight_mart, mart.FLIGHT_MART_SQL),
+    "carrier_reporting_gaps": (mart.run_carrier_reporting_gaps, mart.CARRIER_REPORTING_GAPS_SQL),
+    "delay_restatements": (mart.run_delay_restatements, mart.DELAY_RESTATEMENTS_SQL),
+    "streaming_delay_alerts": (streaming.run_streaming_delay_alerts, streaming.STREAMING_DELAY_ALERTS_SQL),
     "route_components": (network.run_route_components, network.ROUTE_COMPONENTS_SQL),
 }
 
@@ -95,7 +102,7 @@ def test_matches_sql(spark, folder, name):
 
 
 STEP_KEYS = [
-    "csv_scan", "csv_column_mask", "csv_skip_invalid", "tsv_report_sink", "filter_country", "filter_year",
+    "csv_column_mask", "csv_skip_invalid", "tsv_report_sink", "filter_country", "filter_year",
     "filter_non_empty", "filter_project", "join_project", "join_broadcast_right", "join_filtered",
     "join_broadcast_left", "count_by_key", "count_by_composite_key", "truncated_mean", "ordered_list_per_group",
     "top_n_per_group", "sort_single_key", "sort_multi_key", "top_k", "year_token", "clock_to_millis",

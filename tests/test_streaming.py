@@ -17,7 +17,7 @@ from tarmac.plans.ingest import ingest_flight_csv
 from tarmac.plans.traffic import departures_by_airport_year
 from tarmac.plans.updates import apply_flight_updates
 from tarmac.streaming import jobs
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 
 ONE_BY_ONE = jobs.Trigger(available_now=True, max_files_per_trigger=1)
 
@@ -196,3 +196,22 @@ def test_update_windows_drop_updates_behind_the_watermark(spark, sample, scratch
     cutoff = table.column("updated_at")[n // 2].as_py().replace(tzinfo=None)
     assert windows.where(windows.window_end <= cutoff).count() == 0
     assert windows.count() > 0
+
+
+def test_each_flight_is_alerted_once(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    source, out, checkpoint = (f"{scratch}/{name}" for name in ("updates", "alerts", "checkpoint"))
+    parts = _split(f"{folder}/flight_updates.parquet", source, 4, "received_at")
+    run = lambda: jobs.delay_alert_stream(spark, spark.read.parquet(f"{folder}/flights.parquet"), source, out, checkpoint, trigger=ONE_BY_ONE)
+    for path in parts[:2]:
+        os.rename(path, os.path.join(source, os.path.basename(path)))
+    run()
+    early = spark.read.parquet(out).count()
+    _forget_last_commit(checkpoint)
+    for path in parts[2:]:
+        os.rename(path, os.path.join(source, os.path.basename(path)))
+    pq.write_table(pq.read_table(os.path.join(source, os.path.basename(parts[0]))), os.path.join(source, "re-sent.parquet"))
+    run()
+    got = spark.read.parquet(out).collect()
+    assert 0 < early < len(got)
+    assert_same_rows(got, duck(folder).execute(jobs.STREAMING_DELAY_ALERTS_SQL).fetchall())
