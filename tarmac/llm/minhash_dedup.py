@@ -191,7 +191,8 @@ def _stray_links(sets: DataFrame, pairs: DataFrame, links: DataFrame, percent: i
     columns = ["group", "i", "j", "id", "component", "shingles", "stray"]
     strays = open_.where("outside").withColumns({"i": spread("strays"), "stray": F.lit(True)}).withColumn("j", every("rows"))
     others = open_.withColumns({"j": spread("rows"), "stray": F.lit(False)}).withColumn("i", every("strays"))
-    return strays.select(columns).union(others.select(columns)).groupBy("group", "i", "j").applyInArrow(
+    # Rows lie together by group here, which Spark would keep for the tiles too; dealt anew, a large group's tiles spread over tasks.
+    return strays.select(columns).union(others.select(columns)).repartition("group", "i", "j").groupBy("group", "i", "j").applyInArrow(
         _tile_links(percent), "a bigint, b bigint")
 
 
