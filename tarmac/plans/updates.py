@@ -201,10 +201,12 @@ def append_history(spark: SparkSession, flights: DataFrame, updates: DataFrame,
     An update's place among the versions can change when an older one arrives
     late, so version numbers and ends of validity are not stored: ``reports``
     holds what was reported of each flight, ``changes`` one row per update, and
-    ``read_history`` numbers them.  Rows already stored are skipped, so a load
-    that failed halfway or is sent again adds nothing twice.
+    ``read_history`` numbers them.  Updates are stored whether or not their
+    flight is known yet, so a load needs only what is new.  Rows already stored are
+    skipped, so a load that failed halfway or is sent again adds nothing twice.
     """
-    reports, changes = _originals(flights), _changes(flights, updates)
+    reports = _originals(flights)
+    changes = updates.select("flight_id", "update_id", "updated_at", *FIELDS).dropDuplicates(["update_id"])
     stored = _stored(spark, f"{path}/reports")
     if stored is not None:
         reports = reports.subtract(stored)
@@ -216,7 +218,7 @@ def append_history(spark: SparkSession, flights: DataFrame, updates: DataFrame,
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All versions of all flights in a stored history."""
+    """All versions of all flights in a stored history; updates of flights never reported are left out."""
     return number_versions(latest_flights(spark.read.parquet(f"{path}/reports")), spark.read.parquet(f"{path}/changes"))
 
 

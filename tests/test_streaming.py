@@ -176,6 +176,18 @@ def test_stored_history_takes_late_updates_without_rewriting_rows(spark, sample,
         before = set(stored)
 
 
+def test_stored_history_needs_only_new_reports_and_updates(spark, sample, scratch):
+    from tarmac.plans.updates import append_history, flight_version_history, read_history
+
+    flights = spark.read.parquet(f"{sample}/flights.parquet")
+    feed = spark.read.parquet(f"{sample}/flight_updates.parquet")
+    path = os.path.join(scratch, "history")
+    for part in range(2):  # half of each load's updates belong to flights of the other load
+        append_history(spark, flights.where(f"flight_id % 2 = {part}"), feed.where(f"update_id % 2 = {part}"), path)
+    want = flight_version_history(flights, feed)
+    assert_same_rows(read_history(spark, path).select(*want.columns).collect(), want.collect())
+
+
 def test_update_windows_drop_updates_behind_the_watermark(spark, sample, scratch):
     table = pq.read_table(f"{sample}/flight_updates.parquet").sort_by([("updated_at", "ascending")])
     n = table.num_rows
