@@ -44,7 +44,11 @@ def merge_winners(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def apply_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Current flights with every field replaced by its winning update, plus status and last_update_id."""
-    joined = current.join(winners, "flight_id", "left")
+    return with_winners(current.join(winners, "flight_id", "left"), current.columns)
+
+
+def with_winners(joined: DataFrame, columns: list[str]) -> DataFrame:
+    """As ``apply_winners``, for rows that hold a flight's ``columns`` and its winners."""
     changed = {c: F.coalesce(F.col(f"w_{c}.v"), F.col(c)).alias(c) for c in FIELDS}
-    cols = [changed.get(c, F.col(c)) for c in current.columns]
+    cols = [changed.get(c, F.col(c)) for c in columns]
     return joined.select(*cols, F.col("w_status.v").alias("status"), F.col("w_status.i").alias("last_update_id"))

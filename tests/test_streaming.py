@@ -108,23 +108,37 @@ def test_update_upsert_ignores_arrival_order_and_resends(spark, sample, scratch)
     # Newest updates arrive first: later batches carry older changes.
     parts = _split(f"{sample}/flight_updates.parquet", source, 3, "updated_at", descending=True)
     flights = spark.read.parquet(f"{sample}/flights.parquet")
-    changes, quarantine, ck = (os.path.join(scratch, x) for x in ("changes", "quarantine", "ck"))
+    table, quarantine, ck = (os.path.join(scratch, x) for x in ("current", "quarantine", "ck"))
     _deliver(parts[:2], source)
-    jobs.update_upsert_stream(spark, flights, source, changes, quarantine, ck, trigger=ONE_BY_ONE)
+    jobs.update_upsert_stream(spark, flights, source, table, quarantine, ck, trigger=ONE_BY_ONE)
     _deliver([parts[2], parts[1]], source, ["part-002.parquet", "part-001-resent.parquet"])
-    jobs.update_upsert_stream(spark, flights, source, changes, quarantine, ck, trigger=ONE_BY_ONE)
-    got = jobs.current_flights_with_updates(spark, flights, changes).select(*jobs.UPSERT_COLUMNS)
+    jobs.update_upsert_stream(spark, flights, source, table, quarantine, ck, trigger=ONE_BY_ONE)
+    got = jobs.current_flights(spark, table).select(*jobs.UPSERT_COLUMNS)
     updates = spark.read.parquet(f"{sample}/flight_updates.parquet")
     want = apply_flight_updates(flights, updates).select(*jobs.UPSERT_COLUMNS)
     assert_same_rows(got.collect(), want.collect())
     _forget_last_commit(ck)
-    jobs.update_upsert_stream(spark, flights, source, changes, quarantine, ck, trigger=ONE_BY_ONE)
-    replayed = jobs.current_flights_with_updates(spark, flights, changes).select(*jobs.UPSERT_COLUMNS)
+    jobs.update_upsert_stream(spark, flights, source, table, quarantine, ck, trigger=ONE_BY_ONE)
+    replayed = jobs.current_flights(spark, table).select(*jobs.UPSERT_COLUMNS)
     assert_same_rows(replayed.collect(), want.collect())
-    # Compacting the log gives the same winners.
-    compacted = os.path.join(scratch, "compacted")
-    jobs.compact_changes(spark, changes, compacted)
-    assert spark.read.parquet(compacted).count() == jobs.current_winners(spark, changes).count()
+    known = flights.select("flight_id").distinct()
+    lost = updates.join(known, "flight_id", "left_anti").select("update_id").distinct()
+    assert_same_rows(spark.read.parquet(quarantine).select("update_id").distinct().collect(), lost.collect())
+
+
+def test_an_update_rewrites_only_its_own_bucket(spark, sample, scratch):
+    source = os.path.join(scratch, "src")
+    os.makedirs(source)
+    feed = pq.read_table(f"{sample}/flight_updates.parquet")
+    flights = spark.read.parquet(f"{sample}/flights.parquet")
+    known = {r[0] for r in flights.select("flight_id").distinct().collect()}
+    first = next(i for i, f in enumerate(feed.column("flight_id").to_pylist()) if f in known)
+    pq.write_table(feed.slice(first, 1), os.path.join(source, "one.parquet"))
+    table = os.path.join(scratch, "current")
+    jobs.update_upsert_stream(spark, flights, source, table, os.path.join(scratch, "quarantine"), os.path.join(scratch, "ck"), buckets=8)
+    written = lambda batch: [d for d in os.listdir(f"{table}/batch_id={batch}") if d.startswith("bucket=")]
+    assert len(written(-1)) == 8 and len(written(0)) == 1
+    assert jobs.current_flights(spark, table).count() == len(known)
 
 
 def test_update_windows_count_each_update_once(spark, sample, scratch):
