@@ -36,12 +36,6 @@ def update_winners(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two winner tables (same columns) by taking the newest struct of each field."""
-    cols = [c for c in a.columns if c != "flight_id"]
-    return a.unionByName(b).groupBy("flight_id").agg(*[F.max(c).alias(c) for c in cols])
-
-
 def apply_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Current flights with every field replaced by its winning update, plus status and last_update_id."""
     return with_winners(current.join(winners, "flight_id", "left"), current.columns)
