@@ -115,6 +115,32 @@ AVERAGE_DELAY_BY_AIRLINE_YEAR_SQL = _delay_sql(
 )
 
 
+def airline_delay_trend(flights: DataFrame, airlines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Yearly mean delay of each airline of ``country`` beside the year before; a negative change is an improvement.
+
+    Only four-digit years count.  Without flights in the year directly before, there is no change.
+    """
+    means = average_delay_by_airline_year(flights, airlines, country).where(F.col("year_token").rlike(r"^[0-9]{4}\z"))
+    means = means.select("name", F.col("year_token").cast("int").alias("year"), "flights", "avg_delay_ms")
+    last_year = Window.partitionBy("name").orderBy("year").rangeBetween(-1, -1)
+    return (means.withColumn("prev_avg_delay_ms", F.max("avg_delay_ms").over(last_year))
+            .withColumn("change_ms", F.col("avg_delay_ms") - F.col("prev_avg_delay_ms")))
+
+
+def run_airline_delay_trend(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    return airline_delay_trend(_flights(spark, folder), _airlines(spark, folder), country)
+
+
+AIRLINE_DELAY_TREND_SQL = f"""
+WITH means AS (
+  SELECT name, CAST(year_token AS INTEGER) AS year, flights, avg_delay_ms FROM ({AVERAGE_DELAY_BY_AIRLINE_YEAR_SQL}) y
+  WHERE regexp_full_match(year_token, '[0-9]{{4}}')
+)
+SELECT m.*, p.avg_delay_ms AS prev_avg_delay_ms, m.avg_delay_ms - p.avg_delay_ms AS change_ms
+FROM means m LEFT JOIN means p ON m.name = p.name AND m.year = p.year + 1
+"""
+
+
 def monthly_airline_delay(flights: DataFrame, airlines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Mean total delay per (airline name of ``country``, calendar month) over ISO-dated flights."""
     delays = airline_delays(flights.where(is_iso_date()), airlines, None, country)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import DEFAULT_COUNTRY, DEFAULT_YEAR
 from tarmac.functions import (
     arrival_delay_ms,
     clock_hour,
@@ -28,7 +30,10 @@ from tarmac.functions import (
     is_iso_date,
     present,
     total_delay_ms,
+    truncated_mean,
 )
+from tarmac.operators.joins import broadcast_if_small
+from tarmac.plans.instants import reported_and_true_delays
 from tarmac.session import shared_folder
 from tarmac.sources.tables import read_table
 
@@ -138,7 +143,7 @@ def _effect_sum(rows: DataFrame, effects: dict[str, DataFrame], skip: str | None
     for name, table in effects.items():
         if name == skip:
             continue
-        rows = rows.join(F.broadcast(table), f"k_{name}", "left")
+        rows = rows.join(table, f"k_{name}", "left")
         total = total + F.coalesce(F.col(f"e_{name}"), F.lit(0.0))
     return rows, total
 
@@ -169,7 +174,7 @@ def fit_additive_medians(train: DataFrame, accuracy: int = 1_000) -> tuple[float
                 .collect()
             )
             params = [(r[0], float(r["m"]) * r["n"] / (r["n"] + SHRINK_ROWS)) for r in stats]
-            effects[name] = spark.createDataFrame(params, f"k_{name} string, e_{name} double")
+            effects[name] = broadcast_if_small(spark.createDataFrame(params, f"k_{name} string, e_{name} double"))
     train.unpersist()
     return base, effects
 
@@ -322,3 +327,63 @@ FROM future u JOIN level l ON u.origin = l.origin
 LEFT JOIN by_weekday w ON u.origin = w.origin AND dayofweek(u.day) = w.wd
 LEFT JOIN season s ON u.origin = s.origin AND u.day = s.day
 """
+
+
+# --------------------------------------------------------------------------- adjusted airline delay
+
+ADJUSTED_FOR = ("origin", "destination", "hour", "month")
+
+
+def fit_level_effects(cells: DataFrame, factors: tuple[str, ...]) -> tuple[float, dict[str, dict], dict[str, float]]:
+    """Least squares with one effect for every level of each factor, plus the squares of all effects.
+
+    ``cells`` has one row for each combination of levels, with its ``flights`` and
+    their ``total``.  Returns the base, the effects by factor and level, and each
+    factor's mean effect over all flights.  The normal equations need only how often
+    two levels meet and each level's total.
+    The local machine gets one number for each pair of levels that meet (at most
+    airports squared), however many rows there are.
+    """
+    level = lambda f: F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level"))
+    pairs = F.array(*(F.struct(level(a).alias("a"), level(b).alias("b")) for i, a in enumerate(factors) for b in factors[i:]))
+    sums = (cells.select("flights", "total", F.inline(pairs)).groupBy("a", "b").agg(F.sum("flights").alias("n"), F.sum("total").alias("total"))
+            .select("a.*", F.struct("b.*").alias("b"), "n", "total").collect())
+    own = {(r.factor, r.level): r for r in sums if (r.factor, r.level) == tuple(r.b)}
+    if not own:
+        return 0.0, {f: {} for f in factors}, dict.fromkeys(factors, 0.0)
+    at = {key: i for i, key in enumerate(own)}
+    count = np.array([r.n for r in own.values()], float)
+    everything = sum(r.n for r in own.values() if r.factor == factors[0])
+    mean = sum(r.total for r in own.values() if r.factor == factors[0]) / everything
+    # The last unknown is the base, as a distance from the mean; it alone adds no square.
+    system = np.zeros((len(at) + 1, len(at) + 1))
+    for r in sums:
+        i, j = at[r.factor, r.level], at[tuple(r.b)]
+        system[i, j] = system[j, i] = r.n
+    system[np.arange(len(at)), np.arange(len(at))] += 1
+    system[-1, :-1] = system[:-1, -1] = count
+    system[-1, -1] = everything
+    solution = np.linalg.solve(system, np.array([*(r.total - r.n * mean for r in own.values()), 0.0]))
+    effects = {f: {level: float(solution[i]) for (factor, level), i in at.items() if factor == f} for f in factors}
+    means = {f: sum(solution[i] * count[i] for (factor, _), i in at.items() if factor == f) / everything for f in factors}
+    return float(mean + solution[-1]), effects, {f: float(m) for f, m in means.items()}
+
+
+def adjusted_airline_delay(flights: DataFrame, airlines: DataFrame, flight_times: DataFrame, year: str = DEFAULT_YEAR,
+                           country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Each airline's mean true delay, and what it would be if all airlines served the same airports, hours and months."""
+    rows = reported_and_true_delays(flights, airlines, flight_times, year, country, ("origin", "destination", "scheduled_departure"))
+    day = F.date_from_unix_date(F.floor(F.col("scheduled_off") / 86_400_000_000).cast("int"))
+    rows = rows.where("reported_ms IS NOT NULL").select(
+        "name", "origin", "destination", F.substring_index("scheduled_departure", ":", 1).cast("bigint").alias("hour"), F.month(day).alias("month"), "true_ms")
+    shared_folder(rows.sparkSession)
+    rows = rows.groupBy("name", *ADJUSTED_FOR).agg(F.count("*").alias("flights"), F.sum("true_ms").alias("total")).checkpoint()
+    base, effects, means = fit_level_effects(rows, ("name", *ADJUSTED_FOR))
+    same = base + sum(means[f] for f in ADJUSTED_FOR)
+    adjusted = rows.sparkSession.createDataFrame([(name, same + effect) for name, effect in effects["name"].items()], "name string, adjusted_delay_ms double")
+    means = rows.groupBy("name").agg(F.sum("flights").alias("flights"), F.sum("total").alias("total"))
+    return means.join(adjusted, "name").select("name", "flights", truncated_mean("total", "flights").alias("avg_delay_ms"), "adjusted_delay_ms")
+
+
+def run_adjusted_airline_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted_airline_delay(*(read_table(spark, folder, t) for t in ("flights", "airlines", "flight_times")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import approx, delays, fleet, ingest, learning, mart, movements, network, quality, reports, traffic, updates
+from tarmac.plans import approx, delays, fleet, ingest, instants, learning, mart, movements, network, quality, reports, traffic, updates
 from tarmac.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duck
 
@@ -84,6 +84,13 @@ CASES = {
     "carrier_reporting_gaps": (mart.run_carrier_reporting_gaps, mart.CARRIER_REPORTING_GAPS_SQL),
     "delay_restatements": (mart.run_delay_restatements, mart.DELAY_RESTATEMENTS_SQL),
     "streaming_delay_alerts": (streaming.run_streaming_delay_alerts, streaming.STREAMING_DELAY_ALERTS_SQL),
+    "flight_instants": (instants.run_flight_instants, instants.FLIGHT_INSTANTS_SQL),
+    "tail_conflicts": (instants.run_tail_conflicts, instants.TAIL_CONFLICTS_SQL),
+    "knock_on_delays": (instants.run_knock_on_delays, instants.KNOCK_ON_DELAYS_SQL),
+    "schedule_padding": (instants.run_schedule_padding, instants.SCHEDULE_PADDING_SQL),
+    "delay_report_accuracy": (instants.run_delay_report_accuracy, instants.DELAY_REPORT_ACCURACY_SQL),
+    "delay_by_cause": (instants.run_delay_by_cause, instants.DELAY_BY_CAUSE_SQL),
+    "airline_delay_trend": (delays.run_airline_delay_trend, delays.AIRLINE_DELAY_TREND_SQL),
     "route_components": (network.run_route_components, network.ROUTE_COMPONENTS_SQL),
 }
 
