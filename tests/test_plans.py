@@ -58,3 +58,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
     base = sorted(map(tuple, BUILDERS[name](t).collect()))
     shuffled = dict(t, flights=t["flights"].repartition(7).sortWithinPartitions("distance"))
     assert sorted(map(tuple, BUILDERS[name](shuffled).collect())) == base
+
+
+def test_checked_flights_lie_apart(spark, data_root, tmp_path):
+    t = _tables(spark, f"{data_root}/odd")
+    dims = t["airlines"], t["airports"], t["aircraft"]
+    checked = quality.write_validated_flights(t["flights"], *dims, str(tmp_path / "checked"))
+    clean = spark.read.parquet(str(tmp_path / "checked" / "quarantined=false"))
+    assert clean.where("size(problems) > 0").count() == 0
+    assert clean.count() + checked.where("quarantined").count() == t["flights"].count()
+    assert quality.write_validated_flights(t["flights"].limit(0), *dims, str(tmp_path / "none")).count() == 0

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarmac.plans.delays import average_delay_by_airline_year
-from tarmac.plans.ingest import ingest_flight_csv
+from tarmac.plans.ingest import ingest_flight_csv, run_ingest_flight_csv
 from tarmac.plans.traffic import departures_by_airport_year
 from tarmac.plans.updates import apply_flight_updates
 from tarmac.streaming import jobs
@@ -241,3 +241,10 @@ def test_each_flight_is_alerted_once(spark, data_root, scratch):
     got = spark.read.parquet(out).collect()
     assert 0 < early < len(got)
     assert_same_rows(got, duck(folder).execute(jobs.STREAMING_DELAY_ALERTS_SQL).fetchall())
+
+
+def test_a_delivery_loaded_again_adds_nothing_twice(spark, data_root, scratch):
+    folder, store = f"{data_root}/sf0.001", f"{scratch}/store"
+    first, again = (sorted(map(tuple, run_ingest_flight_csv(spark, folder, store, f"{scratch}/bad").collect())) for _ in range(2))
+    assert first and first == again
+    assert spark.read.parquet(store).count() == len(first)
