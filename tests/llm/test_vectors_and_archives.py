@@ -32,6 +32,9 @@ def frame(spark, vectors):
 @pytest.mark.parametrize("tile", [4096, 40])
 def test_all_links_are_found_once(frame, vectors, tile, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE", tile)
+    if tile < 100:  # several steps within a tile
+        monkeypatch.setattr(embedding_dedup, "STRIP", 8)
+        monkeypatch.setattr(embedding_dedup, "SPAN", 16)
     usable = [(i, np.array(v) / max(map(abs, v))) for i, v in vectors if v and all(c is not None and np.isfinite(c) for c in v) and any(v)]
     ids, x = np.array([i for i, _ in usable]), np.array([v / np.linalg.norm(v) for _, v in usable])
     links = x @ x.T >= 0.9
