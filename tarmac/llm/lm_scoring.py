@@ -103,9 +103,10 @@ def _ask(ranges: int):
             for row in batch.to_pylist():
                 keys, times, single, *_ = _questions(row["names"], row["words"], row["ends"])
                 cut = [0, *np.searchsorted(keys, borders), len(keys)]
-                spans = [(a, b) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+                asked = np.flatnonzero(np.diff(cut))  # ranges without keys get no row, so there are never more rows than keys
+                spans = [(cut[i], cut[i + 1]) for i in asked]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([row["block"]] * ranges), pa.array([row["role"]] * ranges, pa.int32()),
+                    [pa.array(asked.astype(np.int32)), pa.array([row["block"]] * len(asked)), pa.array([row["role"]] * len(asked), pa.int32()),
                      pa.array([shrink_sorted(keys[a:b]) for a, b in spans], pa.binary()),
                      *(pa.array([shrink(x[a:b]) for a, b in spans], pa.binary()) for x in (times.astype(np.uint32), single))],
                     ["range", "block", "role", "keys", "times", "single"])

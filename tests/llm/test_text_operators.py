@@ -90,6 +90,21 @@ def test_language_model_counts_and_gains(documents, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("keys_per_range", [1 << 21, 3])
+def test_language_model_scores_equal_plain_counts(documents, texts, keys_per_range, monkeypatch):
+    """With fixed weights, whether blocks ask one range of hashes or thousands, most of them empty."""
+    weights = (0.5, 0.3, 0.2)
+    monkeypatch.setattr(lm_scoring, "KEYS_PER_RANGE", keys_per_range)
+    monkeypatch.setattr(lm_scoring, "mixture_weights", lambda *_: np.tile(weights, (64, 1)))
+    tokens = {i: [*words(t), None] for i, t in texts.items()}
+    counts = Counter(w for i, ws in tokens.items() if i % 4 != 1 for w in ws)
+    pairs = Counter(p for i, ws in tokens.items() if i % 4 != 1 for p in zip([None, *ws], ws, strict=False))
+    total, kinds = sum(counts.values()), len(counts)
+    chance = lambda a, b: weights[0] * pairs[a, b] / max(counts[a], 1) + weights[1] * counts[b] / total + weights[2] / (kinds + 1)
+    want = {i: sum(math.log10(chance(a, b)) for a, b in zip([None, *ws], ws, strict=False)) for i, ws in tokens.items()}
+    assert {r.doc_id: r.score for r in lm_scoring.score_texts(documents, F.col("doc_id") % 4 != 1).collect()} == pytest.approx(want, rel=1e-9)
+
+
 @needs_vocabularies
 def test_packing_keeps_every_token_once(documents, texts):
     from tokenizers import Tokenizer
