@@ -7,6 +7,7 @@ that matters) and restarts it on the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tarmac.plans.delays import average_delay_by_airline_year
 from tarmac.plans.ingest import ingest_flight_csv, run_ingest_flight_csv
 from tarmac.plans.traffic import departures_by_airport_year
 from tarmac.plans.updates import apply_flight_updates
+from tarmac.sources.tables import FLIGHTS_SCHEMA
 from tarmac.streaming import jobs
 from tests.compare import assert_same_rows, duck
 
@@ -52,6 +54,14 @@ def _deliver(paths: list[str], source: str, names: list[str] | None = None) -> N
         os.link(p, os.path.join(source, name))
 
 
+def _write_as_folder(spark, folder: str, name: str, rows: list[tuple], schema: str) -> None:
+    """Write a table as Spark does: a folder that holds several part files."""
+    path = f"{folder}/{name}.parquet"
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == len(rows)
+
+
 @pytest.fixture
 def sample(data_root):
     return f"{data_root}/sf0.01"
@@ -248,3 +258,17 @@ def test_a_delivery_loaded_again_adds_nothing_twice(spark, data_root, scratch):
     first, again = (sorted(map(tuple, run_ingest_flight_csv(spark, folder, store, f"{scratch}/bad").collect())) for _ in range(2))
     assert first and first == again
     assert spark.read.parquet(store).count() == len(first)
+
+
+# Flights made up for the tests: the first leaves and lands ten minutes late, the second is on time.
+TWO_FLIGHTS = [
+    (1, "AA", "10", "2017-01-02", "JFK", "BOS", "N1", "08:00:00", "09:00:00", "08:10:00", "09:10:00", 187, dt.datetime(2017, 1, 3)),
+    (2, "AA", "11", "2017-01-03", "JFK", "BOS", "N1", "08:00:00", "09:00:00", "08:00:00", "09:00:00", 187, dt.datetime(2017, 1, 4)),
+]
+
+
+def test_airline_delay_reads_tables_of_several_files(spark, scratch):
+    _write_as_folder(spark, scratch, "flights", TWO_FLIGHTS, FLIGHTS_SCHEMA)
+    _write_as_folder(spark, scratch, "airlines", [("AA", "American", "United States")], "carrier_code string, name string, country string")
+    got = jobs.run_streaming_airline_delay(spark, scratch).select("year_token", "name", "flights", "avg_delay_ms")
+    assert [tuple(r) for r in got.collect()] == [("2017", "American", 2, 600_000)]
