@@ -272,3 +272,9 @@ def test_airline_delay_reads_tables_of_several_files(spark, scratch):
     _write_as_folder(spark, scratch, "airlines", [("AA", "American", "United States")], "carrier_code string, name string, country string")
     got = jobs.run_streaming_airline_delay(spark, scratch).select("year_token", "name", "flights", "avg_delay_ms")
     assert [tuple(r) for r in got.collect()] == [("2017", "American", 2, 600_000)]
+
+
+def test_departure_counts_read_tables_of_several_files(spark, scratch):
+    _write_as_folder(spark, scratch, "flights", TWO_FLIGHTS, FLIGHTS_SCHEMA)
+    got = jobs.run_streaming_departure_counts(spark, scratch).select("year_token", "origin", "departures")
+    assert [tuple(r) for r in got.collect()] == [("2017", "JFK", 2)]
