@@ -17,7 +17,7 @@ from tarmac.plans.delays import average_delay_by_airline_year
 from tarmac.plans.ingest import ingest_flight_csv, run_ingest_flight_csv
 from tarmac.plans.traffic import departures_by_airport_year
 from tarmac.plans.updates import apply_flight_updates
-from tarmac.sources.tables import FLIGHTS_SCHEMA
+from tarmac.sources.tables import FEED_LINES_SCHEMA, FLIGHTS_SCHEMA
 from tarmac.streaming import jobs
 from tests.compare import assert_same_rows, duck
 
@@ -278,3 +278,11 @@ def test_departure_counts_read_tables_of_several_files(spark, scratch):
     _write_as_folder(spark, scratch, "flights", TWO_FLIGHTS, FLIGHTS_SCHEMA)
     got = jobs.run_streaming_departure_counts(spark, scratch).select("year_token", "origin", "departures")
     assert [tuple(r) for r in got.collect()] == [("2017", "JFK", 2)]
+
+
+def test_flight_ingest_reads_tables_of_several_files(spark, scratch):
+    # Lines made up for the test: a header, a flight, a line that is too short and another flight.
+    texts = [",".join("abcdefghijkl"), "1,AA,10,2017-01-02,JFK,BOS,N1,08:00:00,09:00:00,,,187", "2,AA,11", "3,AA,12,2017-01-04,JFK,BOS,N1,08:00:00,09:00:00,,,187"]
+    _write_as_folder(spark, scratch, "feed_lines", [("flights_2017.csv", i, text) for i, text in enumerate(texts, 1)], FEED_LINES_SCHEMA)
+    got = jobs.run_streaming_flight_ingest(spark, scratch).select("line_no", "flight_id", "flight_number")
+    assert sorted(map(tuple, got.collect())) == [(2, "1", "10"), (4, "3", "12")]
