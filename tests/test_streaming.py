@@ -12,12 +12,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.plans.delays import average_delay_by_airline_year
 from tarmac.plans.ingest import ingest_flight_csv, run_ingest_flight_csv
 from tarmac.plans.traffic import departures_by_airport_year
 from tarmac.plans.updates import apply_flight_updates
-from tarmac.sources.tables import FEED_LINES_SCHEMA, FLIGHTS_SCHEMA
+from tarmac.sources.tables import FEED_LINES_SCHEMA, FLIGHT_UPDATES_SCHEMA, FLIGHTS_SCHEMA
 from tarmac.streaming import jobs
 from tests.compare import assert_same_rows, duck
 
@@ -286,3 +287,16 @@ def test_flight_ingest_reads_tables_of_several_files(spark, scratch):
     _write_as_folder(spark, scratch, "feed_lines", [("flights_2017.csv", i, text) for i, text in enumerate(texts, 1)], FEED_LINES_SCHEMA)
     got = jobs.run_streaming_flight_ingest(spark, scratch).select("line_no", "flight_id", "flight_number")
     assert sorted(map(tuple, got.collect())) == [(2, "1", "10"), (4, "3", "12")]
+
+
+def _update(update_id: int, at: dt.datetime) -> tuple:
+    """A status update made up for the tests."""
+    return update_id, update_id, at, at, "ops", "status", "departed", None, None, None, [], ("1", "A"), ""
+
+
+def test_update_windows_read_tables_of_several_files(spark, scratch):
+    day = dt.datetime(2017, 1, 2)
+    updates = [_update(1, day.replace(hour=8)), _update(2, day.replace(hour=8, minute=30)), _update(3, day.replace(hour=20))]
+    _write_as_folder(spark, scratch, "flight_updates", updates, FLIGHT_UPDATES_SCHEMA)
+    got = jobs.run_streaming_update_windows(spark, scratch).select(F.hour("window_start"), "updates", "flights_est")
+    assert [tuple(r) for r in got.collect()] == [(8, 2, 2)]
