@@ -281,6 +281,14 @@ def test_departure_counts_read_tables_of_several_files(spark, scratch):
     assert [tuple(r) for r in got.collect()] == [("2017", "JFK", 2)]
 
 
+def test_departure_counts_read_partition_folders(spark, scratch):
+    flights = spark.createDataFrame(TWO_FLIGHTS, FLIGHTS_SCHEMA).withColumn("day", F.to_date("loaded_at"))
+    flights.write.partitionBy("day").parquet(f"{scratch}/landing")
+    jobs.departure_count_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/out").select("year_token", "origin", "departures")
+    assert [tuple(r) for r in got.collect()] == [("2017", "JFK", 2)]
+
+
 def test_flight_ingest_reads_tables_of_several_files(spark, scratch):
     # Lines made up for the test: a header, a flight, a line that is too short and another flight.
     texts = [",".join("abcdefghijkl"), "1,AA,10,2017-01-02,JFK,BOS,N1,08:00:00,09:00:00,,,187", "2,AA,11", "3,AA,12,2017-01-04,JFK,BOS,N1,08:00:00,09:00:00,,,187"]
