@@ -297,6 +297,15 @@ def test_flight_ingest_reads_tables_of_several_files(spark, scratch):
     assert sorted(map(tuple, got.collect())) == [(2, "1", "10"), (4, "3", "12")]
 
 
+def test_flight_ingest_reads_partition_folders(spark, scratch):
+    # Lines made up for the test: a header and a flight, delivered on different days.
+    texts = [",".join("abcdefghijkl"), "1,AA,10,2017-01-02,JFK,BOS,N1,08:00:00,09:00:00,,,187"]
+    lines = spark.createDataFrame([("flights_2017.csv", i, text) for i, text in enumerate(texts, 1)], FEED_LINES_SCHEMA)
+    lines.withColumn("day", F.col("line_no")).write.partitionBy("day").parquet(f"{scratch}/landing")
+    jobs.ingest_flight_stream(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/bad", f"{scratch}/ck")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/store").select("line_no", "flight_id").collect()] == [(2, "1")]
+
+
 def _update(update_id: int, at: dt.datetime) -> tuple:
     """A status update made up for the tests."""
     return update_id, update_id, at, at, "ops", "status", "departed", None, None, None, [], ("1", "A"), ""
