@@ -317,3 +317,12 @@ def test_update_windows_read_tables_of_several_files(spark, scratch):
     _write_as_folder(spark, scratch, "flight_updates", updates, FLIGHT_UPDATES_SCHEMA)
     got = jobs.run_streaming_update_windows(spark, scratch).select(F.hour("window_start"), "updates", "flights_est")
     assert [tuple(r) for r in got.collect()] == [(8, 2, 2)]
+
+
+def test_update_windows_read_partition_folders(spark, scratch):
+    updates = [_update(1, dt.datetime(2017, 1, 2, 8)), _update(2, dt.datetime(2017, 1, 2, 8, 30)), _update(3, dt.datetime(2017, 1, 3, 20))]
+    rows = spark.createDataFrame(updates, FLIGHT_UPDATES_SCHEMA).withColumn("day", F.to_date("received_at"))
+    rows.write.partitionBy("day").parquet(f"{scratch}/landing")
+    jobs.update_window_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/out").select(F.hour("window_start"), "updates", "flights_est")
+    assert [tuple(r) for r in got.collect()] == [(8, 2, 2)]
